@@ -40,7 +40,7 @@ from clinspark.operators.links import aggregate_links, attach_keys, event_refere
 from clinspark.operators.references import reference_index, reference_resolve
 from clinspark.session import Stager
 from clinspark.sources.concept_map import scan_concept_map
-from clinspark.sources.fhir import build_corpus, scan_bundles, scan_ndjson
+from clinspark.sources.fhir import number_corpus, scan_bundles, scan_ndjson, union_scans
 
 CDM_TABLES = [
     "location",
@@ -136,8 +136,8 @@ class FhirLoad:
         nd = self.ndjson_resources
         if self.extra_resources is not None:
             nd = nd.unionByName(self.extra_resources)
-        built = build_corpus(nd, self.bundle_resources)
-        return self.stager.stage(built, "corpus", partition_by=["resource_type"])
+        scanned = self.stager.stage(union_scans(nd, self.bundle_resources), "corpus_scan")
+        return self.stager.stage(number_corpus(scanned), "corpus", partition_by=["resource_type"])
 
     def typed(self, resource_type: str) -> DataFrame:
         """Resources of one type with their parsed read schema as ``r``."""
@@ -356,6 +356,7 @@ class FhirLoad:
         for rtype, frame in self.events.items():
             e = event_references(frame, rtype)
             refs = e if refs is None else refs.unionByName(e)
+        refs = self.stager.stage(refs, "event_candidates")
         resolved = self.resolved.select(F.col("reference").alias("ref"), "id", "miss_label", "target_type", "target_pos")
         joined = join_skewed(refs, resolved, "ref", "left")
         return self.stager.stage(joined, "event_refs")
@@ -858,22 +859,19 @@ class FhirLoad:
 
     @cached_property
     def person_event_dates(self) -> DataFrame:
-        """(person_id, date) of every event date the observation period spans."""
-        v = self.visit_occurrence
-        parts = [
-            v.select("person_id", F.col("visit_start_date").alias("d")),
-            v.select("person_id", F.col("visit_end_date").alias("d")),
-            self.condition_occurrence.select("person_id", F.col("condition_start_date").alias("d")),
-            self.condition_occurrence.select("person_id", F.col("condition_end_date").alias("d")),
-            self.procedure_occurrence.select("person_id", F.col("procedure_date").alias("d")),
-            self.drug_exposure.select("person_id", F.col("drug_exposure_start_date").alias("d")),
-            self.measurement.select("person_id", F.col("measurement_date").alias("d")),
-            self.observation.select("person_id", F.col("observation_date").alias("d")),
-            self.death.select("person_id", F.col("death_date").alias("d")),
-        ]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
+        """(person_id, date) of every event date the observation period spans.
+
+        Visit start and end (end defaults to start), condition start and end, procedure start
+        only, drug and observation starts, and death dates; all taken from the staged kept
+        events, so no CDM table is recomputed for it.
+        """
+        ke = self.kept_events
+        rt = F.col("resource_type")
+        starts = ke.select("person_id", _date(F.col("start")).alias("d"))
+        visit_ends = ke.where(rt == "Encounter").select("person_id", _date(F.coalesce(F.col("end"), F.col("start"))).alias("d"))
+        cond_ends = ke.where(rt == "Condition").select("person_id", _date(F.col("end")).alias("d"))
+        deaths = self.death.select("person_id", F.col("death_date").alias("d"))
+        out = starts.unionByName(visit_ends).unionByName(cond_ends).unionByName(deaths)
         return out.where(F.col("person_id").isNotNull() & F.col("d").isNotNull())
 
     @cached_property

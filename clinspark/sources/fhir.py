@@ -112,8 +112,8 @@ def scan_bundles(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     return entry_rows.unionByName(singles), quarantine
 
 
-def build_corpus(ndjson_resources: DataFrame, bundle_resources: DataFrame) -> DataFrame:
-    """Union both scans and number every resource in corpus order (``pos`` from 1)."""
+def union_scans(ndjson_resources: DataFrame, bundle_resources: DataFrame) -> DataFrame:
+    """Both scans in one resource shape, not yet numbered."""
     nd = ndjson_resources.select(
         F.lit("ndjson").alias("source"),
         F.col("source_file").alias("path"),
@@ -132,10 +132,23 @@ def build_corpus(ndjson_resources: DataFrame, bundle_resources: DataFrame) -> Da
         "id",
         "resource",
     )
-    both = nd.unionByName(bd)
+    return nd.unionByName(bd)
+
+
+def number_corpus(resources: DataFrame) -> DataFrame:
+    """Number every resource in corpus order (``pos`` from 1): path, then entry or line.
+
+    ``resources`` should be materialised: it is read once narrowly for the bucket counts and
+    once for the numbering itself.
+    """
     return dense_number(
-        both,
+        resources,
         order=["path", "sub_pos"],
         bucket=[F.col("path"), block_of("sub_pos")],
         out="pos",
     )
+
+
+def build_corpus(ndjson_resources: DataFrame, bundle_resources: DataFrame) -> DataFrame:
+    """Union both scans and number every resource in corpus order (``pos`` from 1)."""
+    return number_corpus(union_scans(ndjson_resources, bundle_resources))
