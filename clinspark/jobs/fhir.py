@@ -151,6 +151,15 @@ def cdm_source_row(spark: SparkSession, base_dir: str) -> DataFrame:
     return _table(spark, base_dir, "cdm_source")
 
 
+def load_observation_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """OBSERVATION_PERIOD of the load: per person, the earliest and latest date of its kept events.
+
+    Visits span start to end, conditions start to end, procedures count by start only, drugs and
+    observations by start, deaths by death date. A person with no dated event gets no period.
+    """
+    return _table(spark, base_dir, "observation_period")
+
+
 def observation_explode(spark: SparkSession, base_dir: str) -> DataFrame:
     return fhir_load(spark, base_dir).observation_rows.select("pos", "source_key", "component_index", "code_json", "value_json")
 

@@ -26,15 +26,18 @@ def stable_keys(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     first = incoming.groupBy("source_value").agg(F.min("ord").alias("ord"))
     hit = first.join(known, "source_value")
     new = first.join(known, "source_value", "left_anti")
-    top = stored.agg(F.coalesce(F.max("key"), F.lit(0)).alias("top"))
     numbered = dense_number(new, order=["ord"], bucket=[block_of("ord")], out="n")
-    fresh = numbered.crossJoin(F.broadcast(top)).select("source_value", (F.col("top") + F.col("n")).alias("key"))
+    fresh = numbered.select("source_value", (F.lit(_top(stored, "key")) + F.col("n")).alias("key"))
     return hit.select("source_value", "key").unionByName(fresh).withColumnRenamed("key", key)
 
 
+def _top(stored: DataFrame, key: str) -> int:
+    """The largest stored key, 0 for an empty table: one scalar from a distributed aggregate."""
+    return int(stored.agg(F.coalesce(F.max(key), F.lit(0))).first()[0])
+
+
 def _offset_keys(rows: DataFrame, key: str, stored: DataFrame) -> DataFrame:
-    top = stored.agg(F.coalesce(F.max(key), F.lit(0)).alias("_top"))
-    return rows.crossJoin(F.broadcast(top)).withColumn(key, F.col(key) + F.col("_top")).drop("_top")
+    return rows.withColumn(key, F.col(key) + F.lit(_top(stored, key)))
 
 
 def incremental_upsert(load: FhirLoad, person: DataFrame, visits: DataFrame, measurements: DataFrame) -> dict[str, DataFrame]:
@@ -55,15 +58,11 @@ def incremental_upsert(load: FhirLoad, person: DataFrame, visits: DataFrame, mea
     person_out = person.join(replaced_people, "person_id", "left_anti").unionByName(relink(new_person.drop("_pos")))
 
     new_visits = _offset_keys(relink(load.table("visit_occurrence")), "visit_occurrence_id", visits)
-    visit_top = visits.agg(F.coalesce(F.max("visit_occurrence_id"), F.lit(0)).alias("_vt"))
-    new_visits = new_visits.crossJoin(F.broadcast(visit_top)).withColumn(
-        "preceding_visit_occurrence_id", F.col("preceding_visit_occurrence_id") + F.col("_vt")
-    ).drop("_vt")
+    visit_top = F.lit(_top(visits, "visit_occurrence_id"))
+    new_visits = new_visits.withColumn("preceding_visit_occurrence_id", F.col("preceding_visit_occurrence_id") + visit_top)
     visits_out = visits.join(replaced_people, "person_id", "left_anti").unionByName(new_visits.select(*visits.columns))
 
     new_meas = _offset_keys(relink(load.table("measurement")), "measurement_id", measurements)
-    new_meas = new_meas.crossJoin(F.broadcast(visit_top)).withColumn(
-        "visit_occurrence_id", F.col("visit_occurrence_id") + F.col("_vt")
-    ).drop("_vt")
+    new_meas = new_meas.withColumn("visit_occurrence_id", F.col("visit_occurrence_id") + visit_top)
     meas_out = measurements.join(replaced_people, "person_id", "left_anti").unionByName(new_meas.select(*measurements.columns))
     return {"person": person_out, "visit_occurrence": visits_out, "measurement": meas_out}

@@ -46,8 +46,8 @@ def scan_concept_map(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     '# key: value' are provenance. Ids are integers with blank as 0; other blank text is NULL.
     """
     c = _classify(lines)
-    header_no = c.where(F.col("kind") == "csv").agg(F.min("line_no").alias("header_no"))
-    c = c.crossJoin(F.broadcast(header_no))
+    header_no = c.where(F.col("kind") == "csv").agg(F.min("line_no")).first()[0]
+    c = c.withColumn("header_no", F.lit(header_no).cast("long"))
     data = c.where((F.col("kind") == "csv") & (F.col("line_no") > F.col("header_no")))
     parsed = data.select("line_no", F.from_csv("line", _CSV_SCHEMA, _CSV_OPTS).alias("r")).select("line_no", "r.*")
     cols = []
