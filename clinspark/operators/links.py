@@ -18,39 +18,46 @@ PROVIDER_ROLES = ["performer", "requester", "recorder", "asserter"]
 _RANK_STRIDE = 1_000_000
 
 
+_CANDIDATES = "array<struct<role:string,rank:bigint,ref:string>>"
+
+
+def _candidate(role: str, rank, ref) -> F.Column:
+    return F.struct(F.lit(role).alias("role"), rank.cast("long").alias("rank"), ref.alias("ref"))
+
+
+def _actor_candidate(base: int):
+    """Candidate of a performer-like item ``{reference}`` or ``{actor: {reference}}`` at rank base+k."""
+
+    def make(item, k):
+        ref = F.when(item["actor"].isNotNull(), item["actor"]["reference"]).otherwise(item["reference"])
+        return _candidate("other", F.lit(base) + k, ref)
+
+    return make
+
+
+def _or_none(candidates: F.Column) -> F.Column:
+    return F.coalesce(candidates, F.array().cast(_CANDIDATES))
+
+
 def event_references(typed: DataFrame, resource_type: str) -> DataFrame:
-    """Candidate references of one event type's parsed rows (pos, r)."""
+    """Candidate references of one event type's parsed rows (pos, r).
+
+    All candidates of a row are laid out as one array and exploded once, so the parsed resource
+    is read by a single projection.
+    """
     r = F.col("r")
     person_ref = F.when(r["subject"].isNotNull(), r["subject"]["reference"]).otherwise(r["patient"]["reference"])
-    person = typed.select(
-        "pos", F.lit("person").alias("role"), F.lit(0).cast("long").alias("rank"), person_ref.alias("ref")
-    )
-    visit = typed.select(
-        "pos",
-        F.lit("visit").alias("role"),
-        F.explode(
-            F.array(
-                F.struct(F.lit(0).cast("long").alias("rank"), r["encounter"]["reference"].alias("ref")),
-                F.struct(F.lit(1).cast("long").alias("rank"), r["context"]["reference"].alias("ref")),
-            )
-        ).alias("c"),
-    ).select("pos", "role", "c.rank", "c.ref")
-    participant = typed.select(
-        "pos", F.lit("participant").alias("role"), F.posexplode(r["participant"]).alias("rank", "p")
-    ).select("pos", "role", F.col("rank").cast("long"), F.col("p.individual.reference").alias("ref"))
-    others = []
+    parts = [
+        F.array(_candidate("person", F.lit(0), person_ref)),
+        F.array(
+            _candidate("visit", F.lit(0), r["encounter"]["reference"]),
+            _candidate("visit", F.lit(1), r["context"]["reference"]),
+        ),
+        _or_none(F.transform(r["participant"], lambda p, k: _candidate("participant", k, p["individual"]["reference"]))),
+    ]
     for i, role in enumerate(PROVIDER_ROLES):
-        items = object_or_list(r[role], _ACTOR)
-        o = typed.select("pos", F.posexplode(items).alias("k", "item")).select(
-            "pos",
-            F.lit("other").alias("role"),
-            (F.lit(i * _RANK_STRIDE) + F.col("k")).cast("long").alias("rank"),
-            F.when(F.col("item.actor").isNotNull(), F.col("item.actor.reference")).otherwise(F.col("item.reference")).alias("ref"),
-        )
-        others.append(o)
-    out = person.unionByName(visit).unionByName(participant)
-    for o in others:
-        out = out.unionByName(o)
+        parts.append(_or_none(F.transform(object_or_list(r[role], _ACTOR), _actor_candidate(i * _RANK_STRIDE))))
+    out = typed.select("pos", F.explode(F.concat(*parts)).alias("c")).select("pos", "c.role", "c.rank", "c.ref")
     return out.withColumn("resource_type", F.lit(resource_type)).where(F.coalesce(F.col("ref"), F.lit("")) != "")
 
 

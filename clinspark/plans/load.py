@@ -41,6 +41,7 @@ from clinspark.operators.references import reference_index, reference_resolve
 from clinspark.session import Stager
 from clinspark.sources.concept_map import scan_concept_map
 from clinspark.sources.fhir import number_corpus, scan_bundles, scan_ndjson, union_scans
+from clinspark.sources.layout import spread
 
 CDM_TABLES = [
     "location",
@@ -105,14 +106,14 @@ class FhirLoad:
         if self.ndjson_lines is None:
             empty = self.spark.createDataFrame([], "source_file string, line_no long, line string")
             return scan_ndjson(empty)
-        return scan_ndjson(self.ndjson_lines)
+        return scan_ndjson(spread(self.ndjson_lines))
 
     @cached_property
     def _bundle_scan(self):
         if self.bundle_files is None:
             empty = self.spark.createDataFrame([], "bundle_path string, body string")
             return scan_bundles(empty)
-        return scan_bundles(self.bundle_files)
+        return scan_bundles(spread(self.bundle_files))
 
     @property
     def ndjson_resources(self) -> DataFrame:
