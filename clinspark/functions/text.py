@@ -19,9 +19,14 @@ def cut(c: Column | str, n: int) -> Column:
     return F.nullif(F.substring(_col(c), 1, n), F.lit(""))
 
 
+# The white-space characters trimmed at both ends: space, tab, line feed, vertical tab, form feed
+# and carriage return (the characters of the regular-expression class \s).
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def strip_ws(c: Column | str) -> Column:
-    """Trim white space (not only blanks) at both ends."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Trim white space (not only blanks) at both ends, looking only at the ends of the text."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def code_map(c: Column | str, mapping: dict, default=None) -> Column:

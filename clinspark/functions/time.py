@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clinspark.functions.text import strip_ws
+
 # YYYY-MM-DD, optionally THH:MM[:SS[.fraction]], optionally an offset (Z or +HH:MM).
 _FHIR_DATETIME = r"^(\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?)(Z|[+-]\d{2}:\d{2})?$"
 _DATE_PREFIX = r"^\d{4}-\d{2}-\d{2}"
@@ -58,7 +60,7 @@ def hl7_time(c: Column | str) -> Column:
     every non-digit. Under 4 digits: NULL. Up to 8: a date with month and day defaulting to 01.
     More: a dateTime with missing parts 00 and the offset, default +00:00. No calendar check.
     """
-    text = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    text = strip_ws(_col(c))
     offset_raw = F.regexp_extract(text, r"([+-]\d{4})$", 1)
     offset = F.when(offset_raw != "", F.concat(F.substring(offset_raw, 1, 3), F.lit(":"), F.substring(offset_raw, 4, 2))).otherwise(
         F.lit("+00:00")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from clinspark.jobs.context import stager_for, table
 from clinspark.operators import quality as Q
 from clinspark.operators import terminology as T
 from clinspark.plans.load import CDM_TABLES
+from clinspark.session import read_table_if_present
 from clinspark.sources.concept_map import scan_concept_map
 
 
@@ -19,9 +18,9 @@ def cdm_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     """The CDM tables present in the folder as ``cdm_<name>.parquet``."""
     out = {}
     for name in CDM_TABLES:
-        path = os.path.join(base_dir, f"cdm_{name}.parquet")
-        if os.path.exists(path):
-            out[name] = spark.read.parquet(path)
+        frame = read_table_if_present(spark, base_dir, f"cdm_{name}")
+        if frame is not None:
+            out[name] = frame
     return out
 
 

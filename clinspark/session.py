@@ -12,6 +12,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Session settings the jobs are written for. AQE re-plans joins from runtime sizes and splits
@@ -83,6 +84,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def table_exists(base_dir: str, name: str) -> bool:
-    path = table_path(base_dir, name)
-    return os.path.exists(path) or "://" in base_dir
+def read_table_if_present(spark: SparkSession, base_dir: str, name: str) -> DataFrame | None:
+    """The named table, or None when the folder has no such dataset (on any file system)."""
+    try:
+        return spark.read.parquet(table_path(base_dir, name))
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err.getCondition() or err):
+            return None
+        raise

@@ -6,8 +6,6 @@ so it spreads over any number of tasks; the last line per (source_system, source
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -115,8 +113,6 @@ def write_concept_map(spark: SparkSession, rows: DataFrame, provenance: DataFram
         "part", "ord", F.col("sys").asc_nulls_first(), F.col("code").asc_nulls_first()
     )
     ordered.select("text").coalesce(1).write.mode("overwrite").text(path)
-    files = [f for f in os.listdir(path) if f.startswith("part-")] if os.path.isdir(path) else []
-    back_path = os.path.join(path, files[0]) if files else path
-    back = scan_concept_map(read_concept_map_file(spark, back_path))[0]
+    back = scan_concept_map(read_concept_map_file(spark, path))[0]
     numbered = dense_number(back, order=["line_no"], bucket=[block_of("line_no")], out="row_no")
     return numbered.select("row_no", "source_system", "source_code")
