@@ -348,7 +348,9 @@ class FhirLoad:
     # ------------------------------------------------------------------ events
     @cached_property
     def events(self) -> dict[str, DataFrame]:
-        return {t: self.typed(t) for t in K.EVENT_TYPES}
+        # Each event type is parsed once and staged; the several consumers of a type then read
+        # only the nested fields they use from Parquet instead of parsing the JSON again.
+        return {t: self.stager.stage(self.typed(t), f"parsed_{t.lower()}") for t in K.EVENT_TYPES}
 
     @cached_property
     def event_refs(self) -> DataFrame:
