@@ -61,3 +61,38 @@ def test_lookup_exact_vocabulary_fallback_and_miss(spark):
     assert got[("http://hl7.org/fhir/sid/cvx", "8")].vocabulary_id == "CVX"
     assert not got[("urn:local", "08")].mapped
     assert got[("http://loinc.org", "")].resolution == "unresolved"
+
+
+def _plain_scan(base):
+    """The contract's rules with the csv module: last line per (system, code) wins."""
+    import csv
+
+    import pyarrow.parquet as pq
+
+    rows = sorted(pq.read_table(os.path.join(base, "concept_map_csv.parquet")).to_pylist(), key=lambda r: r["line_no"])
+    header, out = None, {}
+    for r in rows:
+        line = r["line"]
+        if line.strip() == "" or line.startswith("#"):
+            continue
+        if header is None:
+            header = next(csv.reader([line]))
+            continue
+        rec = dict(zip(header, next(csv.reader([line]))))
+        for k in header:
+            v = rec.get(k, "")
+            if k in ("source_concept_id", "target_concept_id"):
+                rec[k] = int(v.strip()) if v.strip() else 0
+            else:
+                rec[k] = v if v != "" else None
+        out[(rec["source_system"], rec["source_code"])] = tuple(rec[k] for k in header)
+    return header, out
+
+
+def test_scan_matches_csv_module(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        base = os.path.join(data_root, folder)
+        header, expected = _plain_scan(base)
+        lines = spark.read.parquet(os.path.join(base, "concept_map_csv.parquet"))
+        got = {(r.source_system, r.source_code): tuple(r[k] for k in header) for r in scan_concept_map(lines)[0].collect()}
+        assert got == expected
