@@ -51,3 +51,40 @@ def test_messages_and_segments_match_plain_parse(spark, data_root, folder):
         for r in aj.hl7_segment_table(spark, base).collect()
     ]
     assert sorted(got_segs) == sorted(_segments(expected_msgs))
+
+
+def _triage(messages):
+    out = []
+    for path, pos, raw in messages:
+        lines = [x for x in (line.strip(WS) for line in raw.split("\n")) if x]
+        fs = lines[0][3]
+        msh = lines[0].split(fs)
+        cs = msh[1][:1] if len(msh) > 1 else ""
+        msg9 = msh[8] if len(msh) > 8 else ""
+        parts = msg9.split(cs) if cs else [msg9]
+        trigger = parts[1].strip() if len(parts) > 1 else ""
+        pids = [line.split(fs) for line in lines if line.split(fs)[0] == "PID"]
+
+        def comp1(fields, i):
+            value = fields[i] if len(fields) > i else ""
+            return (value.split(cs) if cs else [value])[0].strip()
+
+        mrn, reason = None, None
+        if trigger not in ("A01", "A03", "A04", "A08"):
+            reason = "unsupported"
+        elif not pids:
+            reason = "no_pid"
+        elif comp1(pids[0], 3) == "" and comp1(pids[0], 2) == "":
+            reason = "no_mrn"
+        if pids:
+            mrn = comp1(pids[0], 3) or comp1(pids[0], 2) or None
+        out.append((path, pos, trigger, mrn, reason))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_triage_matches_plain_rules(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    expected = _triage(_messages(base))
+    got = [(r.file_path, r.msg_pos, r.trigger, r.mrn, r.reject_reason) for r in aj.adt_triage(spark, base).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
