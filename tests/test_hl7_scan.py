@@ -88,3 +88,49 @@ def test_triage_matches_plain_rules(spark, data_root, folder):
     expected = _triage(_messages(base))
     got = [(r.file_path, r.msg_pos, r.trigger, r.mrn, r.reject_reason) for r in aj.adt_triage(spark, base).collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def _merge_plain(occurrences):
+    """(resource_type, id, ord, resource JSON) per message -> merged resources by the merge rules."""
+    import json
+
+    merged = {}
+    for rtype, rid, ordinal, text in sorted(occurrences, key=lambda o: o[2]):
+        doc = json.loads(text)
+        key = (rtype, rid)
+        if key not in merged:
+            merged[key] = {"first": ordinal, "n": 0, "doc": {}}
+        m = merged[key]
+        m["n"] += 1
+        for name, value in doc.items():
+            if value is None:
+                continue
+            if name == "period":
+                period = m["doc"].setdefault("period", {})
+                period.update({k: v for k, v in value.items() if v is not None})
+            else:
+                m["doc"][name] = value
+    return {k: (v["first"], v["n"], v["doc"]) for k, v in merged.items()}
+
+
+def test_merge_matches_plain_merge(spark, data_root):
+    import json
+
+    from pyspark.sql import functions as F
+
+    from clinspark.operators import adt as A
+
+    base = os.path.join(data_root, "odd")
+    feed = aj.adt_feed(spark, base)
+    pres, eres = A.adt_resources(feed.triaged.withColumn("_recv", F.col("received_at")), F.col("msg_rank"))
+    occurrences = [
+        (r.resource_type, r.id, r.ord, r.doc)
+        for frame, col in ((pres, "p"), (eres, "e"))
+        for r in frame.select("resource_type", "id", "ord", F.to_json(F.col(col)).alias("doc")).collect()
+    ]
+    expected = _merge_plain(occurrences)
+    got = {}
+    for r in aj.adt_merge(spark, base).collect():
+        doc = {k: v for k, v in json.loads(r.resource).items() if k not in ("resourceType", "id")}
+        got[(r.resource_type, r.id)] = (r.first_seen, r.messages, doc)
+    assert got == expected
