@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinspark.operators.joins import join_bounded
 
 BLOCK = 1 << 16
 
@@ -35,7 +34,10 @@ def dense_number(
     offsets = counts.select(*group, "_bucket", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
     within = Window.partitionBy(*group, "_bucket").orderBy(*order)
     ranked = b.withColumn("_rn", F.row_number().over(within))
-    joined = join_bounded(ranked, offsets, [*group, "_bucket"], max_rows=2_000_000)
+    # ``ranked`` is already hash-partitioned on (group, bucket) by its window, so this join only
+    # shuffles the small offsets table (or broadcasts it when AQE measures it small); counting the
+    # offsets first would cost another full pass over ``df``.
+    joined = ranked.join(offsets, [*group, "_bucket"])
     return joined.withColumn(out, (F.col("_offset") + F.col("_rn")).cast("long")).drop("_bucket", "_offset", "_rn")
 
 
