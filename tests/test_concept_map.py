@@ -64,7 +64,7 @@ def test_lookup_exact_vocabulary_fallback_and_miss(spark):
 
 
 def _plain_scan(base):
-    """The contract's rules with the csv module: last line per (system, code) wins."""
+    """The scan rules restated with the csv module: last line per (system, code) wins."""
     import csv
 
     import pyarrow.parquet as pq
