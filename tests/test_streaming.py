@@ -22,3 +22,24 @@ def test_stream_equals_batch_in_arrival_order(spark, data_root):
     batch = _rows(AdtFeed(table(spark, base, "hl7_files"), Stager(spark), order="arrival").merged)
     assert len(batch) > 0
     assert streamed == batch
+
+
+def test_resource_upsert_keeps_newest_version(spark, data_root):
+    from test_fhir_scans import _ndjson
+
+    base = os.path.join(data_root, "odd")
+    expected = {}
+    for source_file, line_no, rtype, rid, resource in _ndjson(base):
+        if not rid:
+            continue
+        key = (rtype, rid)
+        versions = expected[key][2] + 1 if key in expected else 1
+        best = max(expected.get(key, (source_file, line_no, 0, resource))[:2], (source_file, line_no))
+        winner = resource if best == (source_file, line_no) else expected[key][3]
+        expected[key] = (best[0], best[1], versions, winner)
+    got = {
+        (r.resource_type, r.id): (r.source_file, r.line_no, r.versions, json.dumps(json.loads(r.resource), sort_keys=True))
+        for r in sj.resource_upsert(spark, base).collect()
+    }
+    assert len(expected) > 0
+    assert got == expected
