@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from clinspark import constants as K
 from clinspark.functions.fhirjson import (
     CONCEPT,
-    QUANTITY,
     VALUES,
     address_geo,
     extension_code,
