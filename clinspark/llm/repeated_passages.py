@@ -160,14 +160,15 @@ def repeated_strings(documents: DataFrame, width: int, stager: Stager) -> DataFr
     """``id``, ``start`` and ``n``: n strings of ``width`` bytes from ``start`` on that occur elsewhere too."""
     kind = documents.schema["id"].dataType.simpleString()
     runs = _runs(documents, width, kind)
-    common = runs.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Written first, so that both sides of the join are plain exchanges, whose hot keys Spark can split.
+    common = stager.stage(runs.groupBy("anchor").count().where("count > 1").select("anchor"), "common_anchors")
     shared = stager.stage(runs.join(common, "anchor"), "shared_runs")
     distinct = stager.stage(
         shared.groupBy("anchor", "run").agg(F.count("*").alias("copies"), F.min(F.struct("id", "start", "n")).alias("one")),
         "distinct_runs",
     )
     whole = shared.join(distinct.where("copies > 1").select("anchor", "run"), ["anchor", "run"]).select("id", "start", "n")
-    variants = distinct.groupBy("anchor").agg(F.count("*").alias("variants")).where("variants > 1")
+    variants = stager.stage(distinct.groupBy("anchor").agg(F.count("*").alias("variants")).where("variants > 1"), "variants")
     open_runs = distinct.join(variants, "anchor").groupBy("one.id").agg(F.collect_list(F.struct("one.start", "one.n", "anchor", "variants")).alias("runs"))
     snippets = stager.stage(_snippets(documents.join(open_runs, "id"), width, kind), "open_runs")
     return whole.unionByName(_compared(snippets, width, kind))
