@@ -6,9 +6,11 @@ signature is split into 13 chunks. Of two signatures that differ in at most ``DI
 some chunk differs in one symbol at most; so each class is filed under every chunk with every
 single symbol left out, and all such pairs meet. Links are confirmed on the full shingle sets.
 
-No bucket is expanded into all its pairs. First every member is compared with the bucket's smallest
-one only. In most buckets that joins all members to one component. Only members of a bucket that are
-still in different components are then compared with each other.
+First every member of a bucket is compared with the smallest one only, which joins most buckets to
+one component. Members that are still in different components are then compared with each other in
+buckets of bounded size. In crowded ones, as large families of copies have, that would be all pairs
+of a family. There each member is compared with those of other components that are next to it when
+sorted by the signature's following symbols, which under dozens of keys are those most similar to it.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinspark.llm.arrow_text import BASE, LOWER, NOT_SPACE, mix, text_slices, words
@@ -28,11 +30,12 @@ from clinspark.session import Stager
 SYMBOLS = 64
 CHUNKS = 13
 
-# With 13 chunks, signatures at most 23 symbols apart have even two chunks with one error at most.
-DISTANCE = 23
+# Two errors in each of 13 chunks would be 26.
+DISTANCE = 25
 
-# Members of different components in one bucket above which buckets are split by a second chunk.
-CROWDED = 64
+# Members of a bucket that are compared with all others, and neighbours to compare with beyond that.
+CROWDED = 32
+BESIDE = 8
 
 _FACTORS = np.random.default_rng(11).integers(1 << 62, size=SYMBOLS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BOUNDS = np.linspace(0, SYMBOLS, CHUNKS + 1).round().astype(int)
@@ -137,10 +140,26 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) ->
     return both.select("low", "high", "of_low", "of_high").mapInArrow(compare, f"low {kind}, high {kind}")
 
 
-def _across(members: DataFrame, by: list[str]) -> DataFrame:
+def _across(members: DataFrame) -> DataFrame:
     """Pairs of one bucket that are in different components."""
-    one, other = members.select(*by, F.col("id").alias("a"), F.col("component").alias("of_a")), members.select(*by, F.col("id").alias("b"), F.col("component").alias("of_b"))
-    return one.join(other, by).where("of_a < of_b").select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
+    one, other = (members.select("key", F.col("id").alias(name), F.col("component").alias(f"of_{name}")) for name in "ab")
+    return one.join(other, "key").where("of_a < of_b").select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
+
+
+def _beside(members: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Pairs of different components that are near in a bucket sorted by the following symbols.
+
+    Members of one component with equal following symbols stand for each other, so large families
+    shrink before they are sorted.
+    """
+    ends = F.array(*(F.lit(int(b)) for b in _BOUNDS))
+    twice = F.concat("signature", "signature")
+    follow = twice.substr(F.element_at(ends, F.col("chunk") + 1) * 2 + 1, F.lit(8))
+    fewer = members.join(signatures, "id").groupBy("key", follow.alias("follow"), "component").agg(F.min("id").alias("id"))
+    order = Window.partitionBy("key").orderBy("follow", "component")
+    near = F.array(*(F.lag(F.struct("id", "component"), i).over(order) for i in range(1, BESIDE + 1)))
+    pairs = fewer.withColumn("near", near).select("id", "component", F.explode("near").alias("other")).where("other.component != component")
+    return pairs.select(F.least("id", "other.id").alias("low"), F.greatest("id", "other.id").alias("high"))
 
 
 def group_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, id_column: str = "doc_id") -> DataFrame:
@@ -161,7 +180,8 @@ def group_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 8
     )
     signatures = classes.select("id", "signature")
     keys = _keys(classes)
-    buckets = keys.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last").select("key", "hub")
+    # Written first, so that both sides of the join are plain exchanges, whose hot keys Spark can split.
+    buckets = stager.stage(keys.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last").select("key", "hub"), "buckets")
     members = stager.stage(keys.join(buckets, "key"), "members")
 
     near = stager.stage(_near(members.where("hub < id").select(F.col("hub").alias("low"), F.col("id").alias("high")).distinct(), signatures), "near_hubs")
@@ -173,9 +193,7 @@ def group_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 8
     split = placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("size")).where("least < most").select("key", "size")
     apart = stager.stage(placed.join(split, "key").select("key", "chunk", "id", "component", "size"), "apart")
     crowded = apart.where(F.col("size") > CROWDED).select("key", "chunk", "id", "component")
-    second = members.select("id", F.col("key").alias("key_2"), F.col("chunk").alias("chunk_2"))
-    twice = crowded.join(second, "id").where("chunk < chunk_2").select("key", "key_2", "id", "component")
-    pairs = _across(apart.where(F.col("size") <= CROWDED), ["key"]).unionByName(_across(twice, ["key", "key_2"])).distinct()
+    pairs = _across(apart.where(F.col("size") <= CROWDED)).unionByName(_beside(crowded, signatures)).distinct()
     more = stager.stage(_near(pairs.join(near, ["low", "high"], "left_anti"), signatures), "near_others")
     links = links.unionByName(_confirmed(more, texts, width, percent))
     found = connected_components(links, stager).withColumnRenamed("node", "id")
