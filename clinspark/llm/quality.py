@@ -118,14 +118,14 @@ def text_features(texts: DataFrame, keep: list[str]) -> DataFrame:
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_slices(batches):
-            x = pa.array(list(features(data, offsets)), pa.list_(pa.float64()))
+            x = pa.array(list(features(data, offsets).astype(np.float32)), pa.list_(pa.float32()))
             yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in keep), x], [*keep, "x"])
 
     schema = ", ".join(f"`{c}` {texts.schema[c].dataType.simpleString()}" for c in keep)
-    return texts.select(*keep, "text").mapInArrow(compute, f"{schema}, x array<double>")
+    return texts.select(*keep, "text").mapInArrow(compute, f"{schema}, x array<float>")
 
 
-def train(documents: DataFrame, labels: DataFrame, sample: int = 12_000, id_column: str = "doc_id") -> QualityModel | None:
+def train(documents: DataFrame, labels: DataFrame, sample: int = 6_000, id_column: str = "doc_id") -> QualityModel | None:
     """Fit on at most ``sample`` judged and ``sample`` unjudged texts, those with the smallest id hashes.
 
     ``labels`` has the id and ``quality`` (1 good, 0 bad) and may hold only judgements that the model
@@ -140,7 +140,7 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = 12_000, id_colu
     if not len(rows) or not (rows["quality"] == 1).any():
         return None
     rows = rows.sort_values([id_column])
-    x = np.stack(rows["x"])
+    x = np.stack(rows.pop("x")).astype(float)
     good, known, unlabelled = (rows["quality"] == 1).to_numpy(), rows["quality"].notna().to_numpy(), rows["mixed"].notna().to_numpy()
     prior = good.sum() / known.sum()
     model = fit_positive_unlabelled(x[good], x[unlabelled] if unlabelled.any() else x, min(prior, 0.99))
