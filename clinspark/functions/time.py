@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from clinspark.functions.text import strip_ws
 
-# YYYY-MM-DD, optionally THH:MM[:SS[.fraction]], optionally an offset (Z or +HH:MM).
-_FHIR_DATETIME = r"^(\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?)(Z|[+-]\d{2}:\d{2})?$"
+# YYYY-MM-DD, optionally THH:MM:SS[.fraction] and then an offset (Z or +HH:MM).
+_FHIR_DATETIME = r"^(\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d+)?)?)(Z|[+-]\d{2}:\d{2})?$"
 _DATE_PREFIX = r"^\d{4}-\d{2}-\d{2}"
 
 
@@ -23,14 +23,11 @@ def _col(c: Column | str) -> Column:
 def parse_fhir_datetime(c: Column | str) -> Column:
     """Wall-clock time of a FHIR date or dateTime; a date alone is midnight; else NULL.
 
-    Text that starts with a valid date but is otherwise malformed falls back to that date.
-    Year-only, year-month, padded and free text give NULL, as do impossible days.
+    Any other text gives NULL: times without seconds, year-only, year-month, padded and free text,
+    trailing characters and impossible days.
     """
-    raw = _col(c)
-    local = F.regexp_extract(raw, _FHIR_DATETIME, 1)
-    full = F.when(local != "", local.try_cast("timestamp_ntz"))
-    prefix = F.when(raw.rlike(_DATE_PREFIX), F.substring(raw, 1, 10).try_cast("timestamp_ntz"))
-    return F.coalesce(full, prefix)
+    local = F.regexp_extract(_col(c), _FHIR_DATETIME, 1)
+    return F.when(local != "", local.try_cast("timestamp_ntz"))
 
 
 def parse_date_prefix(c: Column | str) -> Column:

@@ -293,7 +293,10 @@ def codeable_concept_resolve(spark: SparkSession, base_dir: str) -> DataFrame:
     return resolved.select("pos", "element", "concept_id", "source_concept_id", "source_code", "attempts")
 
 
-_CODING_ARRAY = r'"coding"\s*:\s*(\[[^\[\]]*\])'
+# The array of a ``coding`` element: strings count as a whole, so brackets in a display are text, and
+# an element may hold arrays of its own.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_CODING_ARRAY = rf'"coding"\s*+:\s*+(\[(?:[^\[\]"]++|{_STRING}|\[(?:[^\[\]"]++|{_STRING})*+\])*+\])'
 
 
 def concept_lookup(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -151,7 +151,8 @@ def reference_resolve(corpus: DataFrame, index: DataFrame) -> DataFrame:
         index.where(F.col("kind") == "identifier")
         .select(
             F.col("resource_type").alias("q_type"),
-            F.substring_index("key", "|", -1).alias("ident_value"),
+            # The key is type, system and value; only the value may hold further bars.
+            F.regexp_extract("key", r"(?s)^[^|]*\|[^|]*\|(.*)$", 1).alias("ident_value"),
             F.struct("first_pos", "resource_type", "id", "pos").alias("c"),
         )
         .groupBy("q_type", "ident_value")

@@ -118,7 +118,10 @@ def resolve_concepts(elements: DataFrame, keys: list[str], concept: str, map_row
         F.when(won, F.col("_w.vocabulary_id")).alias("vocabulary_id"),
         F.when(won, F.col("_win") + 1).otherwise(F.col("_n")).cast("int").alias("attempts"),
     )
-    attempts = looked.where(is_attempt).select(
+    # Later codings are not looked up once one has matched.
+    first_match = F.min(win_order).over(Window.partitionBy(*keys))
+    made = looked.where(is_attempt).withColumn("_win", first_match).where(F.col("attempt") <= F.coalesce("_win", "attempt"))
+    attempts = made.select(
         *keys,
         "attempt",
         *([] if hint is None else [F.lit(hint).alias("hint")]),

@@ -1,68 +1,81 @@
 """Apply a new FHIR export to stored CDM tables with stable keys.
 
-Persons are matched on ``person_source_value`` (the FHIR Patient id): a person already stored
-keeps its ``person_id``; a new person gets the next key after the stored maximum, in corpus
-order. A re-exported person's row is replaced. Stored visits and measurements carry no source
-id of their own, so they are replaced per person: the events of every re-exported person come
-from the new export (with keys continuing after the stored maxima and links remapped to the
-stable person and visit keys); events of other persons are kept as stored.
+The stored tables' lineage says which resource each row came from. A resource that is exported again
+replaces its own row under the same key; a new one gets the next key after the stored maximum. Rows
+of resources that the export doesn't hold stay as they are. Where lineage has no persons, they are
+matched on ``person_source_value``, the FHIR Patient id, unless its 50 characters may be a cut id.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinspark.operators.keys import block_of, dense_number
 from clinspark.plans.load import FhirLoad
 
+LINEAGE = "omop_table string, surrogate_key long, source_reference string"
 
-def stable_keys(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    """(source_value, key): stored keys kept, unseen source values numbered after the maximum.
-
-    ``stored`` has (source_value, key); ``incoming`` has (source_value, ord).
-    """
-    known = stored.groupBy("source_value").agg(F.min("key").alias("key"))
-    first = incoming.groupBy("source_value").agg(F.min("ord").alias("ord"))
-    hit = first.join(known, "source_value")
-    new = first.join(known, "source_value", "left_anti")
-    numbered = dense_number(new, order=["ord"], bucket=[block_of("ord")], out="n")
-    fresh = numbered.select("source_value", (F.lit(_top(stored, "key")) + F.col("n")).alias("key"))
-    return hit.select("source_value", "key").unionByName(fresh).withColumnRenamed("key", key)
+# Link columns of the upserted tables and the table whose keys they hold.
+LINKS = {
+    "person_id": "person",
+    "visit_occurrence_id": "visit_occurrence",
+    "preceding_visit_occurrence_id": "visit_occurrence",
+    "measurement_id": "measurement",
+    "provider_id": "provider",
+    "care_site_id": "care_site",
+}
 
 
-def _top(stored: DataFrame, key: str) -> int:
-    """The largest stored key, 0 for an empty table: one scalar from a distributed aggregate."""
-    return int(stored.agg(F.coalesce(F.max(key), F.lit(0))).first()[0])
+def _top(frames: list[DataFrame], columns: list[str]) -> int:
+    """The largest stored key in any of the columns, 0 if there is none."""
+    found = [f.agg(F.max(c)).first()[0] for f in frames for c in columns if c in f.columns]
+    return int(max((k for k in found if k is not None), default=0))
 
 
-def _offset_keys(rows: DataFrame, key: str, stored: DataFrame) -> DataFrame:
-    return rows.withColumn(key, F.col(key) + F.lit(_top(stored, key)))
+def stable_keys(incoming: DataFrame, known: DataFrame, top: int) -> DataFrame:
+    """(source_reference, load_key, key): known resources keep their key, others follow after ``top``.
 
-
-def incremental_upsert(load: FhirLoad, person: DataFrame, visits: DataFrame, measurements: DataFrame) -> dict[str, DataFrame]:
-    """Updated person, visit_occurrence and measurement tables."""
-    new_person = load.table("person").withColumn("_pos", F.col("person_id"))
-    keys = stable_keys(
-        person.select(F.col("person_source_value").alias("source_value"), F.col("person_id").alias("key")),
-        new_person.select(F.col("person_source_value").alias("source_value"), F.col("_pos").alias("ord")),
-        "stable_id",
+    ``incoming`` has (source_reference, load_key), ``known`` (source_reference, surrogate_key).
+    """
+    first = known.groupBy("source_reference").agg(F.min("surrogate_key").alias("key"))
+    both = incoming.join(first, "source_reference", "left")
+    fresh = dense_number(both.where(F.col("key").isNull()).drop("key"), order=["load_key"], bucket=[block_of("load_key")], out="n")
+    kept = both.where(F.col("key").isNotNull()).select("source_reference", "load_key", "key")
+    return kept.unionByName(fresh.select("source_reference", "load_key", (F.lit(top) + F.col("n")).cast("long").alias("key")))
+
+
+def incremental_upsert(load: FhirLoad, stored: dict[str, DataFrame], lineage: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Updated person, visit_occurrence and measurement tables, and the lineage to store with them."""
+    st = load.stager
+    known = lineage if lineage is not None else load.lineage.sparkSession.createDataFrame([], LINEAGE)
+    value = F.col("person_source_value")
+    by_value = stored["person"].where(F.length(value) < 50).select(
+        F.lit("person").alias("omop_table"), F.col("person_id").cast("long").alias("surrogate_key"), F.concat(F.lit("Patient/"), value).alias("source_reference")
     )
-    remap = new_person.select(F.col("person_id").alias("_load_pid"), F.col("person_source_value").alias("source_value")).join(keys, "source_value")
-    remap = remap.select("_load_pid", "stable_id")
-
-    def relink(df: DataFrame) -> DataFrame:
-        return df.join(remap, df["person_id"] == remap["_load_pid"], "inner").withColumn("person_id", F.col("stable_id")).drop("_load_pid", "stable_id")
-
-    replaced_people = remap.select(F.col("stable_id").alias("person_id")).distinct()
-    person_out = person.join(replaced_people, "person_id", "left_anti").unionByName(relink(new_person.drop("_pos")))
-
-    new_visits = _offset_keys(relink(load.table("visit_occurrence")), "visit_occurrence_id", visits)
-    visit_top = F.lit(_top(visits, "visit_occurrence_id"))
-    new_visits = new_visits.withColumn("preceding_visit_occurrence_id", F.col("preceding_visit_occurrence_id") + visit_top)
-    visits_out = visits.join(replaced_people, "person_id", "left_anti").unionByName(new_visits.select(*visits.columns))
-
-    new_meas = _offset_keys(relink(load.table("measurement")), "measurement_id", measurements)
-    new_meas = new_meas.withColumn("visit_occurrence_id", F.col("visit_occurrence_id") + visit_top)
-    meas_out = measurements.join(replaced_people, "person_id", "left_anti").unionByName(new_meas.select(*measurements.columns))
-    return {"person": person_out, "visit_occurrence": visits_out, "measurement": meas_out}
+    known = known.unionByName(by_value.join(known.where("omop_table = 'person'"), "source_reference", "left_anti").select(known.columns))
+
+    keys: dict[str, DataFrame] = {}
+    for table in dict.fromkeys(LINKS.values()):
+        own = F.col("omop_table") == table
+        columns = [c for c, target in LINKS.items() if target == table]
+        top = max(_top(list(stored.values()), columns), _top([known.where(own)], ["surrogate_key"]))
+        incoming = load.lineage.where(own).select("source_reference", F.col("surrogate_key").alias("load_key"))
+        keys[table] = st.stage(stable_keys(incoming, known.where(own), top), f"stable_{table}_keys")
+
+    out = {}
+    for name, before in stored.items():
+        rows = load.table(name)
+        for column, table in LINKS.items():
+            if column in rows.columns:
+                mapped = keys[table].select(F.col("load_key").alias(column), F.col("key").alias("_key"))
+                rows = rows.join(mapped, column, "left").withColumn(column, F.col("_key")).drop("_key")
+        replaced = keys[name].select(F.col("key").alias(f"{name}_id"))
+        kept = before.join(replaced, f"{name}_id", "left_anti")
+        out[name] = kept.unionByName(rows.select(*(F.col(c).cast(before.schema[c].dataType) if c in rows.columns else F.lit(None).cast(before.schema[c].dataType).alias(c) for c in before.columns)))
+    written = [k.select(F.lit(t).alias("omop_table"), F.col("key").alias("surrogate_key"), "source_reference") for t, k in keys.items()]
+    new = reduce(DataFrame.unionByName, written)
+    out["lineage"] = known.join(new, ["omop_table", "source_reference"], "left_anti").select(new.columns).unionByName(new)
+    return out

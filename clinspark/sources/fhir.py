@@ -15,12 +15,29 @@ from pyspark.sql import functions as F
 from clinspark.functions.text import strip_ws
 from clinspark.operators.keys import block_of, dense_number
 
-_HEAD = "resourceType string, id string, _corrupt string"
-_OPTS = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}
+_HEAD = "resourceType: variant, id: variant"
+
+
+def _object(text, fields: str = _HEAD):
+    """The one JSON object that a text consists of, or NULL.
+
+    The parser stops at the end of a value and would accept what follows it. As the only element of
+    an array, the text must be a whole value. ``resourceType`` and ``id`` are read as variants,
+    which keep their JSON types.
+    """
+    whole = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{fields}>>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(whole) == 1, whole[0])
+
+
+def _string(value):
+    """The value of a JSON string; NULL for any other JSON type."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
 def _head(text):
-    return F.from_json(text, _HEAD, _OPTS)
+    """Resource type and id of a JSON object; NULL if the text isn't one."""
+    h = _object(text)
+    return F.when(h.isNotNull(), F.struct(_string(h["resourceType"]).alias("resourceType"), _string(h["id"]).alias("id")))
 
 
 def scan_ndjson(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -34,7 +51,7 @@ def scan_ndjson(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     parsed = t.withColumn("h", _head(F.col("text")))
     reason = (
         F.when(~F.col("text").startswith("{"), F.lit("not_object"))
-        .when(F.col("h._corrupt").isNotNull() | F.col("h").isNull(), F.lit("malformed"))
+        .when(F.col("h").isNull(), F.lit("malformed"))
         .when(F.coalesce(F.col("h.resourceType"), F.lit("")) == "", F.lit("no_resource_type"))
     )
     classified = parsed.withColumn("reason", reason)
@@ -65,13 +82,11 @@ def scan_bundles(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     docs = docs.select(
         "bundle_path",
         "body",
-        F.from_json(
-            "body",
-            "resourceType string, id string, entry array<string>, _corrupt string",
-            _OPTS,
-        ).alias("d"),
+        _object(F.col("body"), f"{_HEAD}, entry: array<string>").alias("o"),
     )
-    bad = F.col("d").isNull() | F.col("d._corrupt").isNotNull() | ~F.ltrim("body").startswith("{")
+    facts = F.struct(_string(F.col("o.resourceType")).alias("resourceType"), _string(F.col("o.id")).alias("id"), F.col("o.entry").alias("entry"))
+    docs = docs.select("bundle_path", "body", F.when(F.col("o").isNotNull(), facts).alias("d"))
+    bad = F.col("d").isNull() | ~F.ltrim("body").startswith("{")
     quarantine = docs.where(bad).select(
         "bundle_path",
         F.when(~F.ltrim("body").startswith("{"), F.lit("not_object")).otherwise(F.lit("malformed")).alias("reason"),
