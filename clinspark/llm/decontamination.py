@@ -51,10 +51,12 @@ def benchmark_windows(item_ids: list, texts: list[str | None], width: int) -> Wi
     vocabulary, number = np.unique(value, return_inverse=True)
     number = number + 1
     found: dict[tuple[int, ...], set[int]] = {}
+    # Repeated items are one.
+    names = {str(i): k for k, i in enumerate(dict.fromkeys(map(str, item_ids)))}
     for i in range(len(texts)):
-        own = tuple(number[item == i].tolist()) if len(texts) < 64 else tuple(number[np.searchsorted(item, i) : np.searchsorted(item, i, "right")].tolist())
+        own = tuple(number[np.searchsorted(item, i) : np.searchsorted(item, i, "right")].tolist())
         for start in range(max(1, len(own) - width + 1) if own else 0):
-            found.setdefault(own[start : start + width], set()).add(i)
+            found.setdefault(own[start : start + width], set()).add(names[str(item_ids[i])])
     patterns = np.zeros((len(found), width), np.int64)
     for row, window in enumerate(found):
         patterns[row, : len(window)] = window
@@ -63,7 +65,7 @@ def benchmark_windows(item_ids: list, texts: list[str | None], width: int) -> Wi
         vocabulary,
         patterns,
         np.array([len(w) for w in found], np.int64),
-        [str(i) for i in item_ids],
+        list(names),
         np.cumsum([0] + [len(o) for o in owners]),
         np.array([i for o in owners for i in o], np.int64),
     )

@@ -52,13 +52,19 @@ def fingerprints(word: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.nd
     return gram[at], at
 
 
+def band_of(template: list[int]) -> int:
+    """Words that may be added or missing in a notice; few in short ones, or a neighbour would match."""
+    return min(BAND, max(1, len(template) // 4))
+
+
 def align(template: list[int], text: list[int], shift: int) -> tuple[int, int, int]:
     """Most words matched in order within a band around ``shift``; first and last matched word of the text."""
-    best = [(0, 0, 0)] * (2 * BAND + 2)
+    band = band_of(template)
+    best = [(0, 0, 0)] * (2 * band + 2)
     for i, word in enumerate(template):
         row = []
-        for k in range(2 * BAND + 1):
-            j = i + shift + k - BAND
+        for k in range(2 * band + 1):
+            j = i + shift + k - band
             found = max(best[k + 1], row[-1] if row else (0, 0, 0))
             if 0 <= j < len(text) and text[j] == word:
                 matched, first, _ = best[k]
@@ -107,8 +113,9 @@ class LicenseIndex:
                     continue
                 tried.add((template, begin))
                 own = self.words[template]
-                low = max(begin - BAND, int(np.searchsorted(owner, doc)))
-                high = min(begin + len(own) + BAND, int(np.searchsorted(owner, doc, "right")))
+                band = band_of(own)
+                low = max(begin - band, int(np.searchsorted(owner, doc)))
+                high = min(begin + len(own) + band, int(np.searchsorted(owner, doc, "right")))
                 matched, first, last = align(own, word[low:high].tolist(), begin - low)
                 if matched >= coverage * len(own):
                     notices.setdefault(doc, []).append((matched / len(own), matched, low + first, low + last, self.names[template]))
