@@ -66,8 +66,14 @@ def adt_feed_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def adt_to_fhir(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One transaction Bundle per patient, also written as NDJSON of Bundles."""
+    """One transaction Bundle per patient, also written as NDJSON of Bundles.
+
+    The feed summary and the rejected messages with their reasons are written beside them.
+    """
     feed = adt_feed(spark, base_dir)
+    feed.stager.stage(feed.summary(), "adt_summary")
+    rejected = feed.triaged.where(F.col("reject_reason").isNotNull())
+    feed.stager.stage(rejected.select("file_path", "msg_pos", "message_type", "trigger", "reject_reason"), "adt_rejected")
     bundles = feed.stager.stage(feed.bundles(), "adt_bundles")
     bundles.select(F.col("bundle").alias("value")).write.mode("overwrite").text(feed.stager.path("adt_bundles_json"))
     return bundles

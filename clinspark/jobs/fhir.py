@@ -6,10 +6,13 @@ Each function takes ``(spark, base_dir)`` and returns a DataFrame; see the modul
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinspark import constants as K
+from clinspark.cdm_schema import COLUMNS, column_type
 from clinspark.functions.fhirjson import CONCEPT
 from clinspark.jobs.context import fhir_load
 from clinspark.operators import terminology as T
@@ -262,6 +265,50 @@ def fhir_to_cdm(spark: SparkSession, base_dir: str) -> DataFrame:
     return names.join(counts, "omop_table", "left").select("omop_table", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))
 
 
+def cdm_table_write(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the 13 CDM tables with every declared column, and the lineage table beside them.
+
+    Columns that the load doesn't fill are NULL in their declared type. Returns rows and columns
+    of each written table.
+    """
+    L = fhir_load(spark, base_dir)
+    L.stager.stage(L.lineage, "full_cdm/lineage")
+    counts = []
+    for name in CDM_TABLES:
+        rows, columns = L.table(name), COLUMNS[name].split()
+        full = rows.select(*(F.col(c) if c in rows.columns else F.lit(None).cast(column_type(c)).alias(c) for c in columns))
+        written = L.stager.stage(full, f"full_cdm/{name}")
+        counts.append(written.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), F.lit(len(written.columns)).alias("column_count")))
+    return reduce(DataFrame.unionByName, counts)
+
+
+def condition_era(spark: SparkSession, base_dir: str, gap_days: int = 30) -> DataFrame:
+    """Spans in which a person's same condition recurs within ``gap_days`` of its latest end.
+
+    Unmapped conditions are left out; an end that is missing or before the start counts as the start.
+    """
+    start, end = F.col("condition_start_date"), F.col("condition_end_date")
+    rows = fhir_load(spark, base_dir).table("condition_occurrence").where("condition_concept_id != 0 and condition_start_date is not null")
+    rows = rows.select("person_id", "condition_concept_id", "condition_occurrence_id", start.alias("start"), F.greatest(start, end).alias("end"))
+    group = Window.partitionBy("person_id", "condition_concept_id").orderBy("start", "end", "condition_occurrence_id")
+    latest = F.max("end").over(group.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.when(F.col("latest").isNull() | (F.datediff("start", "latest") > gap_days), 1).otherwise(0)
+    numbered = rows.withColumn("latest", latest).withColumn("era", F.sum(begins).over(group))
+    eras = numbered.groupBy("person_id", "condition_concept_id", "era").agg(
+        F.min("start").alias("condition_era_start_date"),
+        F.max("end").alias("condition_era_end_date"),
+        F.count_distinct("condition_occurrence_id").alias("condition_occurrence_count"),
+    )
+    return eras.select(
+        F.monotonically_increasing_id().alias("condition_era_id"),
+        "person_id",
+        F.col("condition_concept_id").cast("int"),
+        "condition_era_start_date",
+        "condition_era_end_date",
+        "condition_occurrence_count",
+    )
+
+
 # ------------------------------------------------------------------------- coding
 _ELEMENTS = {
     "Condition": "code",

@@ -106,9 +106,12 @@ def conformance_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ derived CDM columns
 def preceding_visit(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each visit's previous visit of the same person (start time, then id)."""
-    visits = table(spark, base_dir, "cdm_visit_occurrence")
-    return preceding_visits(visits)
+    """Each visit's previous visit of the same person (start time, then id).
+
+    The visit table is also written with the column filled.
+    """
+    visits_with_preceding(spark, base_dir)
+    return preceding_visits(table(spark, base_dir, "cdm_visit_occurrence"))
 
 
 def preceding_visits(visits: DataFrame) -> DataFrame:
