@@ -158,7 +158,8 @@ def _beside(members: DataFrame, signatures: DataFrame) -> DataFrame:
     fewer = members.join(signatures, "id").groupBy("key", follow.alias("follow"), "component").agg(F.min("id").alias("id"))
     order = Window.partitionBy("key").orderBy("follow", "component")
     near = F.array(*(F.lag(F.struct("id", "component"), i).over(order) for i in range(1, BESIDE + 1)))
-    pairs = fewer.withColumn("near", near).select("id", "component", F.explode("near").alias("other")).where("other.component != component")
+    apart = F.filter("near", lambda other: other["component"] != F.col("component"))
+    pairs = fewer.withColumn("near", near).select("id", F.explode(apart).alias("other"))
     return pairs.select(F.least("id", "other.id").alias("low"), F.greatest("id", "other.id").alias("high"))
 
 
