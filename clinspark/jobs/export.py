@@ -8,9 +8,12 @@ ids, subjects and encounters come back as the source system named them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
 from clinspark.jobs.context import fhir_load, stager_for, table
 from clinspark.jobs.quality import cdm_tables
 from clinspark.operators.export import Exporter, structural_validation, write_ndjson
+from clinspark.plans.load import CDM_TABLES
 from clinspark.sources.concept_map import scan_concept_map
 
 
@@ -29,6 +32,21 @@ def load_exporter(spark: SparkSession, base_dir: str) -> Exporter:
     return L.exporter
 
 
+def lineage_restore(spark: SparkSession, base_dir: str) -> DataFrame:
+    """FHIR ids and identifiers of all exported rows: of the load, by its lineage, and of the stored extract."""
+    load = load_exporter(spark, base_dir).restored_ids().select(F.lit("load").alias("cdm"), "*")
+    return load.unionByName(extract_exporter(spark, base_dir).restored_ids().select(F.lit("extract").alias("cdm"), "*"))
+
+
+def export_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A transaction Bundle per person of the load, also written as text, one Bundle a line."""
+    L = fhir_load(spark, base_dir)
+    tables = {name: L.stager.stage(getattr(L, name), f"placed_{name}") for name in CDM_TABLES if name != "cdm_source"}
+    bundles = L.stager.stage(Exporter(tables, L.concept_map, L.stager.stage(L.lineage, "placed_lineage")).bundles(), "patient_bundles")
+    bundles.select(F.col("bundle").alias("value")).write.mode("overwrite").text(L.stager.path("patient_bundles_json"))
+    return bundles
+
+
 def export_patient(spark: SparkSession, base_dir: str) -> DataFrame:
     return extract_exporter(spark, base_dir).patients().select("id", "gender", "birth_date", "race_code", "ethnicity_code", "deceased", "resource")
 

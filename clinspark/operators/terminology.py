@@ -207,3 +207,36 @@ def top_unmapped_codes(attempts: DataFrame, k: int = 25) -> DataFrame:
         "code",
         "occurrences",
     )
+
+
+def current_concepts(ids: DataFrame, concepts: DataFrame, relationships: DataFrame) -> DataFrame:
+    """(concept_id, current_id, domain_id): what stands for each distinct id of ``ids`` today.
+
+    A valid standard concept stands for itself, another one for the lowest such concept that it maps
+    to in one step. Where there is none, ``current_id`` is 0 and ``domain_id`` NULL.
+    """
+    valid = F.coalesce("invalid_reason", F.lit("")).isin("", "V")
+    standard = concepts.where((F.col("standard_concept") == "S") & valid).groupBy(F.col("concept_id").alias("current_id")).agg(F.min("domain_id").alias("domain_id"))
+    used = ids.where("concept_id is not null").distinct()
+    steps = relationships.where("relationship_id = 'Maps to'").select(F.col("concept_id_1").alias("concept_id"), F.col("concept_id_2").alias("current_id"), F.lit(1).alias("step"))
+    ways = used.select("concept_id", F.col("concept_id").alias("current_id"), F.lit(0).alias("step")).unionByName(steps.join(used, "concept_id", "left_semi"))
+    best = ways.join(standard, "current_id").groupBy("concept_id").agg(F.min(F.struct("step", "current_id", "domain_id")).alias("best"))
+    return used.join(best, "concept_id", "left").select("concept_id", F.coalesce("best.current_id", F.lit(0)).cast("long").alias("current_id"), "best.domain_id")
+
+
+def refresh_measurements(measurements: DataFrame, current: DataFrame) -> DataFrame:
+    """Measurements with current concepts, plus ``domain_id`` and ``outcome`` of the measured concept.
+
+    ``current`` comes from ``current_concepts``. A measurement without a current concept is tried
+    again by its source concept. Source columns stay as they are, and so does NULL.
+    """
+    out = measurements
+    for column in ("measurement_concept_id", "value_as_concept_id", "unit_concept_id", "measurement_source_concept_id"):
+        found = current.select(F.col("concept_id").cast("long").alias(f"_{column}"), F.struct("current_id", "domain_id").alias(f"_new_{column}"))
+        out = out.join(found, F.col(column) == F.col(f"_{column}"), "left")
+    own, source, old = F.col("_new_measurement_concept_id"), F.col("_new_measurement_source_concept_id"), F.col("measurement_concept_id")
+    measured = F.when((own["current_id"] == 0) & source.isNotNull(), source).otherwise(own)
+    new = {"measurement_concept_id": measured["current_id"]} | {c: F.col(f"_new_{c}.current_id") for c in ("value_as_concept_id", "unit_concept_id")}
+    outcome = F.when(old.eqNullSafe(measured["current_id"]), "kept").when(measured["current_id"] == 0, "cleared").otherwise("replaced")
+    kept = [new[c].cast(measurements.schema[c].dataType).alias(c) if c in new else F.col(c) for c in measurements.columns]
+    return out.select(*kept, measured["domain_id"].alias("domain_id"), outcome.alias("outcome"))
