@@ -46,7 +46,11 @@ def merge_by_rank(piece: bytes, ranks: dict[bytes, int], stop: int = 1) -> list[
 
 
 class ByteBpe:
-    """Encoder and decoder of one vocabulary."""
+    """Encoder and decoder of one vocabulary.
+
+    Pickling keeps the ranks only. A broadcast encoder is thus built once in each Python worker, and
+    what it remembers of pieces serves all tasks of that worker.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
@@ -63,6 +67,9 @@ class ByteBpe:
         self.prefix: dict[bytes, bytes] = {}
         self.widest = max(map(len, ranks))
 
+    def __reduce__(self):
+        return ByteBpe, (self.ranks,)
+
     def halves(self, token: bytes) -> tuple[bytes, bytes] | None:
         """The two parts whose merge makes a token last, or None if merging never arrives at it."""
         if token not in self.parts:
@@ -161,7 +168,6 @@ class ByteBpe:
         return b"".join(map(self.token.__getitem__, ids))
 
 
-
 def encode_texts(texts: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id", text_column: str = "text", keep_ids: bool = True) -> DataFrame:
     """Encode whole texts and decode them again, in the partitions the rows are in.
 
@@ -169,10 +175,10 @@ def encode_texts(texts: DataFrame, ranks: dict[bytes, int], id_column: str = "do
     SHA-256 ``decoded_sha256`` of the decoded bytes and, if ``keep_ids``, the ``token_ids``. Null
     and empty texts have no tokens. Other columns are ignored; repeated rows stay repeated.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(ranks)
+    shared = texts.sparkSession.sparkContext.broadcast(ByteBpe(ranks))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = ByteBpe(shared.value)
+        coder = shared.value
         for rows, _, _ in text_slices(batches, "text"):
             out: dict[str, list] = {"n_tokens": [], "ids_sha256": [], "decoded_sha256": []}
             all_ids = []
