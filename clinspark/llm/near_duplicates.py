@@ -4,13 +4,14 @@ Documents with equal shingle sets are one class from the start. Each class has a
 symbols of 16 bits, a symbol of two sets being equal with the probability of their similarity. The
 signature is split into 13 chunks. Of two signatures that differ in at most ``DISTANCE`` symbols,
 some chunk differs in one symbol at most; so each class is filed under every chunk with every
-single symbol left out, and all such pairs meet. Links are confirmed on the full shingle sets.
+single symbol left out, and all such pairs meet. Links are confirmed on the full shingle sets. Pairs
+that cannot be similar enough are left out before: each set also has the parities of how many
+shingles fall to each of 1024 places, and two sets differ in at least as many shingles as parities.
 
 First every member of a bucket is compared with the smallest one only, which joins most buckets to
-one component. Members that are still in different components are then compared with each other in
-buckets of bounded size. In crowded ones, as large families of copies have, that would be all pairs
-of a family. There each member is compared with those of other components that are next to it when
-sorted by the signature's following symbols, which under dozens of keys are those most similar to it.
+one component. Members that are still in different components are then all compared with each other.
+In crowded buckets, as large families of copies have, that is done in blocks, and members of the
+bucket's largest component meet only those outside it.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinspark.llm.arrow_text import BASE, LOWER, NOT_SPACE, mix, text_slices, words
@@ -33,9 +34,11 @@ CHUNKS = 13
 # Two errors in each of 13 chunks would be 26.
 DISTANCE = 25
 
-# Members of a bucket that are compared with all others, and neighbours to compare with beyond that.
+PLACES = 1024
+
+# Members of a bucket that are compared as single pairs; beyond that, blocks of about ``BLOCK`` are.
 CROWDED = 32
-BESIDE = 8
+BLOCK = 256
 
 _FACTORS = np.random.default_rng(11).integers(1 << 62, size=SYMBOLS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BOUNDS = np.linspace(0, SYMBOLS, CHUNKS + 1).round().astype(int)
@@ -56,7 +59,7 @@ def shingles(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndar
 
 
 def sketch(documents: DataFrame, width: int) -> DataFrame:
-    """``id``, ``n_shingles``, ``set_hash`` and ``signature`` of every text; the last two null if it has no word."""
+    """``id``, ``n_shingles``, ``set_hash``, ``signature`` and ``parity`` of every text; the last three null if it has no word."""
     kind = documents.schema["id"].dataType.simpleString()
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,7 +67,7 @@ def sketch(documents: DataFrame, width: int) -> DataFrame:
             value, owner = shingles(data, offsets, width)
             size = np.bincount(owner, minlength=rows.num_rows)
             some, edge = np.flatnonzero(size), np.concatenate([[0], np.cumsum(size)])
-            n, sets, signatures = np.zeros(rows.num_rows, np.int64), [None] * rows.num_rows, [None] * rows.num_rows
+            n, (sets, signatures, parities) = np.zeros(rows.num_rows, np.int64), ([None] * rows.num_rows for _ in range(3))
             if len(some):
                 least = np.stack([np.minimum.reduceat(mix(value * f), edge[some]) for f in _FACTORS], axis=1).astype(np.uint16)
                 for i, own in zip(some.tolist(), least, strict=True):
@@ -72,9 +75,10 @@ def sketch(documents: DataFrame, width: int) -> DataFrame:
                     n[i] = len(distinct)
                     sets[i] = hashlib.blake2b(distinct.tobytes(), digest_size=16).digest()
                     signatures[i] = own.tobytes()
-            yield pa.RecordBatch.from_arrays([rows.column("id"), pa.array(n), pa.array(sets, pa.binary()), pa.array(signatures, pa.binary())], ["id", "n_shingles", "set_hash", "signature"])
+                    parities[i] = np.packbits(np.bincount((distinct % PLACES).astype(np.int64), minlength=PLACES) & 1).tobytes()
+            yield pa.RecordBatch.from_arrays([rows.column("id"), pa.array(n), pa.array(sets, pa.binary()), pa.array(signatures, pa.binary()), pa.array(parities, pa.binary())], ["id", "n_shingles", "set_hash", "signature", "parity"])
 
-    return documents.mapInArrow(compute, f"id {kind}, n_shingles long, set_hash binary, signature binary")
+    return documents.mapInArrow(compute, f"id {kind}, n_shingles long, set_hash binary, signature binary, parity binary")
 
 
 def _keys(classes: DataFrame) -> DataFrame:
@@ -101,14 +105,27 @@ def _keys(classes: DataFrame) -> DataFrame:
     return classes.select("id", "signature").mapInArrow(file, f"key long, chunk byte, id {kind}")
 
 
-def _near(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
-    """The pairs whose signatures are at most ``DISTANCE`` symbols apart."""
-    both = pairs.join(signatures.toDF("low", "of_low"), "low").join(signatures.toDF("high", "of_high"), "high")
+def _traits(classes: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Signatures, parities and sizes of shingle sets."""
+    signature = np.frombuffer(b"".join(classes.field("signature").to_pylist()), np.uint16).reshape(-1, SYMBOLS)
+    parity = np.frombuffer(b"".join(classes.field("parity").to_pylist()), np.uint64).reshape(-1, PLACES // 64)
+    return signature, parity, classes.field("n_shingles").to_numpy()
+
+
+def _can_link(parity: np.ndarray, other_parity: np.ndarray, size: np.ndarray, other_size: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets are similar enough if they differ in no more shingles than parities and sizes tell."""
+    differ = np.maximum(np.bitwise_count(parity ^ other_parity).sum(axis=1, dtype=np.int64), abs(size - other_size))
+    return 100 * (size + other_size - differ) >= percent * (size + other_size + differ)
+
+
+def _near(pairs: DataFrame, traits: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose signatures are at most ``DISTANCE`` symbols apart and that can be links."""
+    both = pairs.join(traits.toDF("low", "of_low"), "low").join(traits.toDF("high", "of_high"), "high")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            low, high = (np.frombuffer(b"".join(rows.column(c).to_pylist()), np.uint16).reshape(-1, SYMBOLS) for c in ("of_low", "of_high"))
-            near = (low != high).sum(axis=1) <= DISTANCE
+            (low, low_parity, low_size), (high, high_parity, high_size) = (_traits(rows.column(c)) for c in ("of_low", "of_high"))
+            near = ((low != high).sum(axis=1) <= DISTANCE) & _can_link(low_parity, high_parity, low_size, high_size, percent)
             yield pa.RecordBatch.from_arrays([rows.column(c).filter(pa.array(near)) for c in ("low", "high")], ["low", "high"])
 
     kind = pairs.schema["low"].dataType.simpleString()
@@ -146,21 +163,42 @@ def _across(members: DataFrame) -> DataFrame:
     return one.join(other, "key").where("of_a < of_b").select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
 
 
-def _beside(members: DataFrame, signatures: DataFrame) -> DataFrame:
-    """Pairs of different components that are near in a bucket sorted by the following symbols.
+def _across_crowded(members: DataFrame, traits: DataFrame, stager: Stager, percent: int) -> DataFrame:
+    """Pairs of one bucket that are in different components, at most ``DISTANCE`` symbols apart and can be links.
 
-    Members of one component with equal following symbols stand for each other, so large families
-    shrink before they are sorted.
+    Blocks of members outside the bucket's largest component meet all its blocks. A pair that shares
+    several chunks is given for the first one.
     """
-    ends = F.array(*(F.lit(int(b)) for b in _BOUNDS))
-    twice = F.concat("signature", "signature")
-    follow = twice.substr(F.element_at(ends, F.col("chunk") + 1) * 2 + 1, F.lit(8))
-    fewer = members.join(signatures, "id").groupBy("key", follow.alias("follow"), "component").agg(F.min("id").alias("id"))
-    order = Window.partitionBy("key").orderBy("follow", "component")
-    near = F.array(*(F.lag(F.struct("id", "component"), i).over(order) for i in range(1, BESIDE + 1)))
-    apart = F.filter("near", lambda other: other["component"] != F.col("component"))
-    pairs = fewer.withColumn("near", near).select("id", F.explode(apart).alias("other"))
-    return pairs.select(F.least("id", "other.id").alias("low"), F.greatest("id", "other.id").alias("high"))
+    kind = members.schema["id"].dataType.simpleString()
+    counts = members.groupBy("key", "component").count()
+    largest = counts.groupBy("key").agg(F.max(F.struct("count", "component")).alias("most"), F.sum("count").alias("size"))
+    inside = F.col("component") == F.col("most.component")
+    blocks = F.ceil(F.when(inside, F.col("most.count")).otherwise(F.col("size") - F.col("most.count")) / BLOCK)
+    dealt = members.join(largest, "key").select("key", "chunk", "id", "component", inside.alias("inside"), F.pmod(F.xxhash64("id"), blocks).alias("block"))
+    one = dealt.join(traits, "id").groupBy("key", "chunk", "inside", "block").agg(F.collect_list(F.struct("id", "component", "traits")).alias("rows"))
+    one = stager.stage(one, "blocks")
+    other = one.select("key", F.col("inside").alias("other_inside"), F.col("block").alias("other_block"), F.col("rows").alias("others"))
+    both = one.where("not inside").join(other, "key").where("other_inside or block <= other_block").select("chunk", "rows", "others")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, chunk in enumerate(batch.column("chunk").to_pylist()):
+                one, other = (batch.column(c)[i].values for c in ("rows", "others"))
+                (x, x_parity, x_size), (y, y_parity, y_size) = (_traits(block.field("traits")) for block in (one, other))
+                of_one, of_other = (block.field("component").to_numpy(zero_copy_only=False) for block in (one, other))
+                found, errors = of_one[:, None] != of_other, np.zeros((len(x), len(y)), np.uint8)
+                for k, (low, high) in enumerate(zip(_BOUNDS[:-1], _BOUNDS[1:], strict=True), 1):
+                    own = np.zeros_like(errors)
+                    for symbol in range(low, high):
+                        own += x[:, symbol, None] != y[:, symbol]
+                    errors += own
+                    if k < chunk:
+                        found &= own > 1
+                left, right = np.nonzero(found & (errors <= DISTANCE))
+                can = _can_link(x_parity[left], y_parity[right], x_size[left], y_size[right], percent)
+                yield pa.RecordBatch.from_arrays([one.field("id").take(pa.array(left[can])), other.field("id").take(pa.array(right[can]))], ["a", "b"])
+
+    return both.mapInArrow(compare, f"a {kind}, b {kind}").select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
 
 
 def group_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, id_column: str = "doc_id") -> DataFrame:
@@ -176,16 +214,16 @@ def group_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 8
     rows = documents.select(documents[id_column].alias("id"), documents["text"])
     sketches = stager.stage(sketch(rows, width), "sketches")
     classes = stager.stage(
-        sketches.where("n_shingles > 0 and id is not null").groupBy("set_hash").agg(F.min(F.struct("id", "signature")).alias("one")).select("set_hash", "one.id", "one.signature"),
+        sketches.where("n_shingles > 0 and id is not null").groupBy("set_hash").agg(F.min(F.struct("id", "signature", "parity", "n_shingles")).alias("one")).select("set_hash", "one.*"),
         "classes",
     )
-    signatures = classes.select("id", "signature")
+    traits = classes.select("id", F.struct("signature", "parity", "n_shingles").alias("traits"))
     keys = _keys(classes)
     # Written first, so that both sides of the join are plain exchanges, whose hot keys Spark can split.
     buckets = stager.stage(keys.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last").select("key", "hub"), "buckets")
     members = stager.stage(keys.join(buckets, "key"), "members")
 
-    near = stager.stage(_near(members.where("hub < id").select(F.col("hub").alias("low"), F.col("id").alias("high")).distinct(), signatures), "near_hubs")
+    near = stager.stage(_near(members.where("hub < id").select(F.col("hub").alias("low"), F.col("id").alias("high")).distinct(), traits, percent), "near_hubs")
     texts = stager.stage(rows.join(members.select("id").distinct(), "id", "left_semi"), "texts")
     links = stager.stage(_confirmed(near, texts, width, percent), "hub_links")
     found = connected_components(links, stager, "hub_components")
@@ -194,8 +232,8 @@ def group_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 8
     split = placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("size")).where("least < most").select("key", "size")
     apart = stager.stage(placed.join(split, "key").select("key", "chunk", "id", "component", "size"), "apart")
     crowded = apart.where(F.col("size") > CROWDED).select("key", "chunk", "id", "component")
-    pairs = _across(apart.where(F.col("size") <= CROWDED)).unionByName(_beside(crowded, signatures)).distinct()
-    more = stager.stage(_near(pairs.join(near, ["low", "high"], "left_anti"), signatures), "near_others")
+    pairs = _near(_across(apart.where(F.col("size") <= CROWDED)).distinct(), traits, percent).unionByName(_across_crowded(crowded, traits, stager, percent)).distinct()
+    more = stager.stage(pairs.join(near, ["low", "high"], "left_anti"), "near_others")
     links = links.unionByName(_confirmed(more, texts, width, percent))
     found = connected_components(links, stager).withColumnRenamed("node", "id")
 

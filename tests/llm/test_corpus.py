@@ -44,6 +44,14 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, crowded):
     assert found == {i: (len(sets[i]), root[i], root[i] == i) for i in range(len(texts))}
 
 
+def test_near_duplicates_of_a_large_family_linked_by_one_text(spark):
+    base = [f"t{i}" for i in range(151)]
+    texts = [" ".join(f"own{i}" if k % 21 == i % 21 and k < 147 else word for k, word in enumerate(base)) for i in range(200)]
+    rows = spark.createDataFrame(list(enumerate([*texts, " ".join(base)])), "doc_id long, text string")
+    found = near_duplicates.group_near_duplicates(rows, width=2).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict.fromkeys(range(201), 0)
+
+
 def test_near_duplicates_of_odd_tables(spark):
     rows = spark.createDataFrame([(None, "a b c"), (1, "a b c"), (1, "a b c"), (2, "a b c")], "doc_id long, text string")
     found = sorted((r.doc_id or 0, r.component_id, r.kept) for r in near_duplicates.group_near_duplicates(rows).collect())
