@@ -99,6 +99,22 @@ def test_licence_notices_are_found_with_their_place(spark):
     assert found == [(0, "Apache-2.0", 12, 12 + size), (1, "MIT", 0, 31), (5, "Apache-2.0", 0, size), (5, "Apache-2.0", size + 1, 2 * size + 1)]
 
 
+def test_standard_headers_and_full_licences(spark):
+    gnu = (
+        "This {} is free software; you can redistribute it and/or\nmodify it under the terms of the GNU {} Public\nLicense as published by the Free Software Foundation; either\n"
+        "version {} of the License, or (at your option) any later version.\n"
+    )
+    kinds = {"GPL-2.0": ("program", "General", 2), "GPL-3.0": ("program", "General", 3), "LGPL-2.1": ("library", "Lesser General", 2.1), "LGPL-3.0": ("library", "Lesser General", 3), "AGPL-3.0": ("program", "Affero General", 3)}
+    full = {name: texts[-1] for name, texts in license_scan.common_templates().items() if len(texts[-1]) > 900}
+    expected = [*kinds, *full, "CC-BY-SA-3.0"]
+    texts = [*(gnu.format(*k) for k in kinds.values()), *full.values(), "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License."]
+    longest = {}
+    for r in license_scan.scan_licenses(docs(spark, texts)).collect():
+        longest[r.doc_id] = max(longest.get(r.doc_id, (0, "")), (r.end - r.start, r.license))
+    assert [longest.get(i, (0, ""))[1] for i in range(len(texts))] == expected
+    assert all(longest[i][0] > 0.95 * len(texts[i].strip()) for i in range(len(kinds), len(texts) - 1)) and len(full) > 12
+
+
 def test_main_text_of_pages(spark):
     page = (
         "<body><nav><ul><li><a href=/x>Home</a></li></ul></nav><div class='cookie-notice'>We use cookies.</div><article><h1>A &amp; B</h1>"
