@@ -25,6 +25,8 @@ BLOCKS = frozenset(
     "html body address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header hgroup hr li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+# Elements that can stand in a head. As its end tag is optional, any other one or text ends it too.
+IN_HEAD = frozenset("head base basefont bgsound link meta noframes noscript script style template title".split())
 # Open elements that a start tag ends, up to the nearest element that can hold both.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 HOLDS = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}, "option": {"select"}}
@@ -61,6 +63,8 @@ class Page(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or (tag not in IN_HEAD and self.open[-1][0] == "head"):
+            self.handle_endtag("head")
         if tag == "br":
             self.handle_data(" ")
         if tag in VOID:
@@ -118,6 +122,8 @@ class Page(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self.handle_endtag("head")
         if not self.hidden:
             node = self.open[-1][1]
             self.blocks[-1][1].append(data)

@@ -126,6 +126,14 @@ def test_main_text_of_pages(spark):
     assert found[2] == found[3] == "" and len(found) == 4
 
 
+@pytest.mark.parametrize("start", ["<body>", "", "<noscript><img src=x></noscript><title>B</title><body>"])
+def test_main_text_of_a_page_without_the_end_of_its_head(start):
+    text = "The first line of a page, long enough to be a sentence of its own."
+    page = html_text.Page(f"<!doctype html><html><head><meta charset=utf-8><title>A</title>{start}<article><p>{text}</p></article></html>")
+    assert "".join(d for _, data in page.blocks for d in data) == text
+    assert "".join(d for _, data in html_text.Page(f"<head><title>A</title>\n{text}").blocks for d in data).strip() == text
+
+
 def test_main_text_model_on_unseen_layouts():
     model = html_text.MainTextModel(labelled_pages())
     right = wrong = 0
