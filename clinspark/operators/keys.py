@@ -1,52 +1,54 @@
-"""Dense ordinal numbering without a single-task global sort.
+"""Dense ordinal numbering without a task that sees every row.
 
-A global ``row_number()`` runs in one task. Instead rows are grouped into order-preserving buckets
-(a prefix of the ordering plus a block of a numeric position), each bucket is counted, running
-totals over that small bucket table give each bucket's offset, and a ``row_number`` inside each
-bucket (bounded by the block size) finishes the number. The result is exactly 1..n in order.
+Rows are range-partitioned by the ordering and sorted inside each partition, so a row's number is its
+place in its partition plus the sizes of the partitions before it. Only those sizes, one number a
+task, pass through the driver. The sorted rows are written before they are counted: the split into
+ranges comes from a sample, and both steps must see the same one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clinspark.session import Stager
 
-BLOCK = 1 << 16
+# monotonically_increasing_id() holds the partition above this many bits, the row below.
+_ROW_BITS = 33
 
 
 def dense_number(
     df: DataFrame,
     order: list[Column | str],
-    bucket: list[Column],
     out: str,
     group: list[str] | None = None,
+    stager: Stager | None = None,
+    name: str = "numbered",
+    partition_by: list[str] | None = None,
 ) -> DataFrame:
-    """Number rows 1..n in ``order`` (within each ``group``), with ``out`` the number.
+    """Number rows 1..n in ``order`` (within each ``group``, which has no NULLs) as column ``out``.
 
-    ``bucket`` must be a non-decreasing function of ``order`` so that bucket order agrees with row
-    order; a block of a position column bounds the size of each bucket.
+    The rows are staged as ``name``, in folders by ``partition_by`` if given. Rows that ``order``
+    doesn't tell apart get consecutive numbers in any order.
     """
     group = group or []
-    b = df.withColumn("_bucket", F.struct(*bucket))
-    counts = b.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*group, "_bucket", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(*group, "_bucket").orderBy(*order)
-    ranked = b.withColumn("_rn", F.row_number().over(within))
-    # ``ranked`` is already hash-partitioned on (group, bucket) by its window, so this join only
-    # shuffles the small offsets table (or broadcasts it when AQE measures it small); counting the
-    # offsets first would cost another full pass over ``df``.
-    joined = ranked.join(offsets, [*group, "_bucket"])
-    return joined.withColumn(out, (F.col("_offset") + F.col("_rn")).cast("long")).drop("_bucket", "_offset", "_rn")
-
-
-def block_of(position: Column | str, size: int = BLOCK) -> Column:
-    c = F.col(position) if isinstance(position, str) else position
-    return F.floor(c / F.lit(size)).cast("long")
-
-
-def mint_keys(candidates: DataFrame) -> DataFrame:
+    placed = df.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order).withColumn("_at", F.monotonically_increasing_id())
+    held = (stager or Stager(df.sparkSession)).stage(placed, name, partition_by)
+    part = F.shiftright("_at", _ROW_BITS).cast("int")
+    sizes = {r["part"]: r["n"] for r in held.groupBy(part.alias("part")).agg(F.count("*").alias("n")).collect()}
+    before = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=0)
+    starts = F.split(F.lit(",".join(map(str, before))), ",").cast("array<long>")
+    place = F.col("_at").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    numbered = held.withColumn(out, F.get(starts, part) + place + 1).drop("_at")
+    if not group:
+        return numbered
+    first = numbered.groupBy(*group).agg(F.min(out).alias("_first"))
+    return numbered.join(first, group).withColumn(out, F.col(out) - F.col("_first") + 1).drop("_first")
+
+
+def mint_keys(candidates: DataFrame, stager: Stager | None = None, name: str = "minted") -> DataFrame:
     """Surrogate keys per table in first-seen order, one per distinct source key.
 
     ``candidates`` has table_name, source_key and an ordering tuple (phase, pos, sub): each
@@ -55,10 +57,5 @@ def mint_keys(candidates: DataFrame) -> DataFrame:
     first = candidates.groupBy("table_name", "source_key").agg(
         F.min(F.struct("phase", "pos", "sub")).alias("first")
     ).select("table_name", "source_key", "first.phase", "first.pos", "first.sub")
-    return dense_number(
-        first,
-        order=["phase", "pos", "sub"],
-        bucket=[F.col("phase"), block_of("pos")],
-        out="key",
-        group=["table_name"],
-    ).select("table_name", "source_key", "key")
+    numbered = dense_number(first, ["phase", "pos", "sub"], "key", ["table_name"], stager, name)
+    return numbered.select("table_name", "source_key", "key")

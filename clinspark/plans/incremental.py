@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinspark.operators.keys import block_of, dense_number
+from clinspark.operators.keys import dense_number
 from clinspark.plans.load import FhirLoad
 
 LINEAGE = "omop_table string, surrogate_key long, source_reference string"
@@ -42,7 +42,7 @@ def stable_keys(incoming: DataFrame, known: DataFrame, top: int) -> DataFrame:
     """
     first = known.groupBy("source_reference").agg(F.min("surrogate_key").alias("key"))
     both = incoming.join(first, "source_reference", "left")
-    fresh = dense_number(both.where(F.col("key").isNull()).drop("key"), order=["load_key"], bucket=[block_of("load_key")], out="n")
+    fresh = dense_number(both.where(F.col("key").isNull()).drop("key"), order=["load_key"], out="n")
     kept = both.where(F.col("key").isNotNull()).select("source_reference", "load_key", "key")
     return kept.unionByName(fresh.select("source_reference", "load_key", (F.lit(top) + F.col("n")).cast("long").alias("key")))
 

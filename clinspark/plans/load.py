@@ -137,7 +137,7 @@ class FhirLoad:
         if self.extra_resources is not None:
             nd = nd.unionByName(self.extra_resources)
         scanned = self.stager.stage(union_scans(nd, self.bundle_resources), "corpus_scan")
-        return self.stager.stage(number_corpus(scanned), "corpus", partition_by=["resource_type"])
+        return number_corpus(scanned, self.stager)
 
     def typed(self, resource_type: str) -> DataFrame:
         """Resources of one type with their parsed read schema as ``r``."""
@@ -209,7 +209,7 @@ class FhirLoad:
                 F.lit(0).alias("sub"),
             )
             cands = c if cands is None else cands.unionByName(c)
-        return self.stager.stage(mint_keys(cands), "static_keys")
+        return mint_keys(cands, self.stager, "static_keys")
 
     def _keys_of(self, keys: DataFrame, table: str, alias: str) -> DataFrame:
         return keys.where(F.col("table_name") == table).select(F.col("source_key").alias("_sk"), F.col("key").alias(alias))
@@ -249,7 +249,7 @@ class FhirLoad:
         cands = self._addresses.select(
             F.lit("location").alias("table_name"), "source_key", "phase", "pos", F.lit(0).alias("sub")
         )
-        return self.stager.stage(mint_keys(cands), "location_keys")
+        return mint_keys(cands, self.stager, "location_keys")
 
     @cached_property
     def location(self) -> DataFrame:
@@ -425,7 +425,7 @@ class FhirLoad:
             F.lit("visit_occurrence").alias("table_name"), self._source_key("Encounter").alias("source_key"),
             F.lit(0).alias("phase"), "pos", F.lit(0).alias("sub"),
         )
-        return self.stager.stage(mint_keys(cands), "visit_keys")
+        return mint_keys(cands, self.stager, "visit_keys")
 
     @cached_property
     def links(self) -> DataFrame:
@@ -650,7 +650,7 @@ class FhirLoad:
         allc = cands[0]
         for c in cands[1:]:
             allc = allc.unionByName(c)
-        return self.stager.stage(mint_keys(allc), "event_keys")
+        return mint_keys(allc, self.stager, "event_keys")
 
     def _with_key(self, frame: DataFrame, table: str, alias: str, source_key) -> DataFrame:
         k = self._keys_of(self.event_keys, table, alias)
@@ -888,7 +888,7 @@ class FhirLoad:
             F.col("person_id").alias("pos"),
             F.lit(0).alias("sub"),
         )
-        keys = self.stager.stage(mint_keys(cands), "observation_period_keys")
+        keys = mint_keys(cands, self.stager, "observation_period_keys")
         self._period_keys = keys
         j = spans.withColumn("_sk0", F.concat(F.lit("person/"), F.col("person_id").cast("string"))).join(
             self._keys_of(keys, "observation_period", "observation_period_id"), F.col("_sk0") == F.col("_sk")

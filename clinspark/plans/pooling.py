@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinspark.operators.keys import block_of, dense_number
+from clinspark.operators.keys import dense_number
 
 # Key columns and the table whose keys they hold.
 KEY_COLUMNS = {
@@ -34,7 +34,7 @@ def moved_keys(tables: dict[str, DataFrame], minted: DataFrame) -> DataFrame:
         for column, target in KEY_COLUMNS.items()
         if column in frame.columns
     ]
-    ranked = dense_number(reduce(DataFrame.unionByName, held).distinct(), order=["old_key"], bucket=[block_of("old_key")], out="rank", group=["omop_table"])
+    ranked = dense_number(reduce(DataFrame.unionByName, held).distinct(), order=["old_key"], out="rank", group=["omop_table"])
     top = minted.groupBy(F.col("table_name").alias("omop_table")).agg(F.max("key").alias("top"))
     return ranked.join(top, "omop_table", "left").select("omop_table", "old_key", (F.coalesce("top", F.lit(0)) + F.col("rank")).cast("long").alias("new_key"))
 

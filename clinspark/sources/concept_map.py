@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clinspark.operators.keys import block_of, dense_number
+from clinspark.operators.keys import dense_number
 
 FIELDNAMES = [
     "source_system",
@@ -114,5 +114,5 @@ def write_concept_map(spark: SparkSession, rows: DataFrame, provenance: DataFram
     )
     ordered.select("text").coalesce(1).write.mode("overwrite").text(path)
     back = scan_concept_map(read_concept_map_file(spark, path))[0]
-    numbered = dense_number(back, order=["line_no"], bucket=[block_of("line_no")], out="row_no")
+    numbered = dense_number(back, order=["line_no"], out="row_no")
     return numbered.select("row_no", "source_system", "source_code")

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinspark.functions.text import strip_ws
-from clinspark.operators.keys import block_of, dense_number
+from clinspark.operators.keys import dense_number
+from clinspark.session import Stager
 
 _HEAD = "resourceType: variant, id: variant"
 
@@ -150,18 +151,13 @@ def union_scans(ndjson_resources: DataFrame, bundle_resources: DataFrame) -> Dat
     return nd.unionByName(bd)
 
 
-def number_corpus(resources: DataFrame) -> DataFrame:
+def number_corpus(resources: DataFrame, stager: Stager | None = None) -> DataFrame:
     """Number every resource in corpus order (``pos`` from 1): path, then entry or line.
 
-    ``resources`` should be materialised: it is read once narrowly for the bucket counts and
-    once for the numbering itself.
+    The numbered corpus is staged by resource type. ``resources`` should be materialised: a sample
+    for the ranges and the numbering itself both read it.
     """
-    return dense_number(
-        resources,
-        order=["path", "sub_pos"],
-        bucket=[F.col("path"), block_of("sub_pos")],
-        out="pos",
-    )
+    return dense_number(resources, ["path", "sub_pos"], "pos", stager=stager, name="corpus", partition_by=["resource_type"])
 
 
 def build_corpus(ndjson_resources: DataFrame, bundle_resources: DataFrame) -> DataFrame:

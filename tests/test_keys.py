@@ -5,7 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from clinspark.operators.keys import block_of, dense_number, mint_keys
+from clinspark.operators.keys import dense_number, mint_keys
 
 
 def test_dense_number_matches_row_number(spark):
@@ -13,7 +13,7 @@ def test_dense_number_matches_row_number(spark):
     rows = [(f"f{rng.randint(0, 4)}", rng.randint(0, 300_000)) for _ in range(3000)]
     rows = list({r: None for r in rows})
     df = spark.createDataFrame(rows, "path string, sub long").repartition(7)
-    got = dense_number(df, ["path", "sub"], [F.col("path"), block_of("sub", 1000)], "pos")
+    got = dense_number(df, ["path", "sub"], "pos")
     want = df.withColumn("want", F.row_number().over(Window.orderBy("path", "sub")))
     j = got.join(want, ["path", "sub"])
     assert j.count() == len(rows)
@@ -31,3 +31,18 @@ def test_mint_keys_first_seen_and_repeats(spark):
     assert keys[("person", "Patient/a")] == 2
     assert keys[("drug_exposure", "MedicationRequest/y")] == 1
     assert keys[("drug_exposure", "Immunization/x")] == 2
+
+
+def test_numbering_of_many_small_groups_and_no_rows(spark):
+    rows = [(g, k) for g in "cab" for k in range(ord(g))]
+    df = spark.createDataFrame(rows, "name string, place int").repartition(5)
+    assert sorted(map(tuple, dense_number(df, ["place"], "n", ["name"]).select("name", "place", "n").collect())) == sorted((g, k, k + 1) for g, k in rows)
+    assert dense_number(df.limit(0), ["place"], "n").count() == 0
+
+
+def test_no_window_spans_all_rows(spark, capsys):
+    files = spark.range(1000).select(F.format_string("f%04d", "id").alias("path"), F.lit(1).alias("sub"))
+    numbered = dense_number(files, ["path", "sub"], "pos")
+    numbered.explain()
+    assert "Window" not in capsys.readouterr().out
+    assert numbered.where("path = 'f0999'").first()["pos"] == 1000
