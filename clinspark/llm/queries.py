@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinspark.llm import byte_bpe, decontamination, html_text, language_id, license_scan, near_duplicates, quality, repeated_passages, url_rules, vector_search
+from clinspark.llm import byte_bpe, decontamination, exact_search, html_text, language_id, license_scan, near_duplicates, quality, repeated_passages, url_rules, vector_search
 from clinspark.session import read_table
 
 # Decisions of the editors, by host and path; the longest that fits a URL wins.
@@ -43,6 +43,12 @@ def similar_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     return vector_search.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0))
 
 
+def top_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Five best vectors by inner product for every fiftieth embedding."""
+    vectors = read_table(spark, base_dir, "embeddings")
+    return exact_search.top_products(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
 def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
     """Benchmark items in every document, by windows of 13 words."""
     found = decontamination.find_benchmark_passages(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
