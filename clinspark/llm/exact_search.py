@@ -1,9 +1,10 @@
 """Exact top-k search by inner product over sorted lists, without looking rows up on the way.
 
-Each component of a shard's vectors is a sorted list. A query reads all lists from their best end at
-once. A row's upper bound is what it was seen to score, plus the current head of each list in which
-it was not seen yet. The leaders' final scores are the lower bound that a row must reach. Reading
-stops when only few rows can still reach it; their final scores decide.
+Each component of a shard's vectors is a sorted list, read from both ends. What was seen so far is one
+table for all queries: a row has its own component where it was seen, else the current head of the
+list. So one product gives the upper bounds of all rows. The leaders' final scores are the lower
+bound that a row must reach. A query stops when only few rows can still reach it; their final scores
+decide.
 """
 
 from __future__ import annotations
@@ -15,38 +16,53 @@ from pyspark.sql import functions as F
 
 from clinspark.llm.integer_vectors import matrix, search_in_blocks, whole_vectors
 
-# Share of each list that the first round reads, and share of the rows that are few enough to score.
-FIRST_ROUND = 1 / 4
-FEW = 1 / 16
+# Shares of each list that are read before a look at the bounds. At half, all that adds to a score was seen.
+ROUNDS = (1 / 8, 1 / 4, 1 / 2)
+# Share of the rows that are few enough to score.
+FEW = 1 / 64
+BATCH = 32
 
 _FOUND = "query_id long, vec_id long, score long"
 
 
 class SortedLists:
-    """The components of a shard's vectors, each in ascending order."""
+    """The components of a shard's vectors, each in ascending order, and what each round has seen of them."""
 
     def __init__(self, x: np.ndarray):
         self.x = x
-        self.rows = np.argsort(x, axis=0, kind="stable").T.copy()
-        self.values = np.take_along_axis(x.T, self.rows, axis=1)
-
-    def best(self, query: np.ndarray, k: int, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers and scores of the ``k`` best allowed rows; equal scores by row number."""
-        n, up, down = len(self.x), query > 0, query < 0
-        weight = np.concatenate([query[up], query[down]])[:, None]
-        left, depth = np.flatnonzero(allowed), int(n * FIRST_ROUND)
-        while depth < n and len(left) > max(4 * k, n * FEW):
-            rows = np.concatenate([self.rows[up, n - depth :], self.rows[down, :depth]])
-            seen = weight * np.concatenate([self.values[up, n - depth :], self.values[down, :depth]])
-            head = weight * np.concatenate([self.values[up, n - depth - 1], self.values[down, depth]])[:, None]
-            bound = head.sum() + np.bincount(rows.ravel(), (seen - head).ravel(), n)[left]
-            leaders = left[np.argpartition(-bound, k)[:k]]
-            reached = (self.x[leaders] @ query).min()
-            left = left[bound >= reached - 1e-9 * abs(float(reached))]
-            depth += max(1, n // 8)
-        score = (self.x[left] @ query).astype(np.int64)
-        order = np.argsort(-score, kind="stable")[:k]
-        return left[order], score[order]
+        rows = np.argsort(x, axis=0, kind="stable").T
+        values = np.take_along_axis(x.T, rows, axis=1).astype(float)
+        # Lists of a few entries are read whole.
+        self.seen = [self._read(rows, values, int(len(x) * share)) for share in ROUNDS] if len(x) * ROUNDS[0] >= 1 else [(x.T, x.T)]
+
+    @staticmethod
+    def _read(rows: np.ndarray, values: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+        """The most and the least that each component can be after ``depth`` entries from either end."""
+        most = np.repeat(values[:, -depth - 1, None], rows.shape[1], axis=1)
+        least = np.repeat(values[:, depth, None], rows.shape[1], axis=1)
+        np.put_along_axis(most, rows[:, -depth:], values[:, -depth:], axis=1)
+        np.put_along_axis(least, rows[:, :depth], values[:, :depth], axis=1)
+        return most, least
+
+    def best(self, queries: np.ndarray, k: int, hidden: list[np.ndarray]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+        """For each query the numbers and scores of its ``k`` best rows without its ``hidden`` ones; equal scores by row number."""
+        n, found, open_ = len(self.x), {}, np.arange(len(queries))
+        for most, least in self.seen:
+            bounds = np.maximum(queries[open_], 0) @ most + np.minimum(queries[open_], 0) @ least
+            for at, bound in zip(open_, bounds, strict=True):
+                query, reached = queries[at], -np.inf
+                bound[hidden[at]] = -np.inf
+                if n - len(hidden[at]) > k:
+                    leaders = np.argpartition(-bound, k)[:k]
+                    reached = float((self.x[leaders] @ query).min())
+                # Room for rounding, should scores be too large for whole doubles.
+                left = np.flatnonzero((bound >= reached - 1e-9 * abs(reached)) & (bound > -np.inf))
+                if len(left) <= max(4 * k, n * FEW) or most is self.seen[-1][0]:
+                    score = (self.x[left] @ query).astype(np.int64)
+                    order = np.argsort(-score, kind="stable")[:k]
+                    found[at] = left[order], score[order]
+            open_ = np.setdiff1d(open_, list(found))
+        return found
 
 
 def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, shard_rows: int = 16_384, block_rows: int = 4_096) -> DataFrame:
@@ -65,9 +81,11 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, shard_rows:
         found = []
         if len(own) and len(block):
             ids, lists = own["vec_id"].to_numpy(), SortedLists(matrix(own))
-            for query_id, query in zip(block["vec_id"].to_pylist(), matrix(block), strict=True):
-                rows, score = lists.best(query, k, ids != query_id)
-                found.append(np.stack([np.full(len(rows), query_id), ids[rows], score]))
+            query_ids, queries = block["vec_id"].to_numpy(), matrix(block)
+            for start in range(0, len(queries), BATCH):
+                batch = query_ids[start : start + BATCH]
+                best = lists.best(queries[start : start + BATCH], k, [np.flatnonzero(ids == q) for q in batch])
+                found += [np.stack([np.full(len(rows), batch[at]), ids[rows], score]) for at, (rows, score) in best.items()]
         columns = np.concatenate(found, axis=1) if found else np.zeros((3, 0), np.int64)
         return pa.table(list(columns), names=["query_id", "vec_id", "score"])
 
