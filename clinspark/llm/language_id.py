@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinspark.llm.arrow_text import id_and, text_slices
@@ -60,9 +60,14 @@ def suffix_automaton(text: list[int], symbols: int) -> np.ndarray:
 
 
 class LanguageModel:
-    """Suffix automata of labelled texts, one for each language."""
+    """Suffix automata of labelled texts, one for each language.
+
+    Pickling keeps the texts only. A broadcast model is thus small, and its automata are built once
+    in each Python worker.
+    """
 
     def __init__(self, training: dict[str, str]):
+        self.training = training
         self.languages = sorted(training)
         folded = {k: training[k].lower() for k in self.languages}
         letters: dict[str, int] = {}
@@ -85,6 +90,9 @@ class LanguageModel:
             self.cost[k] = np.log2(len(text) + 2)
         self.follow = np.concatenate(tables).astype(np.int32).ravel() if tables else np.zeros(SYMBOLS, np.int32)
 
+    def __reduce__(self):
+        return LanguageModel, (self.training,)
+
     def _symbols(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Symbols of all texts with one gap between words, and the number of symbols of each."""
         size = np.array([len(t) for t in texts], np.int64)
@@ -130,28 +138,25 @@ class LanguageModel:
         return names, np.where(has_letter, np.clip(score, 0, 1), 0.0)
 
 
-def train(labelled: DataFrame, documents: int = 24, characters: int = 40_000, id_column: str = "doc_id") -> LanguageModel:
+def train(labelled: DataFrame, documents: int = 32, excerpts: int = 10, characters: int = 160, id_column: str = "doc_id") -> LanguageModel:
     """Fit on ``documents`` texts of each language, the smallest by a hash of their ids.
 
-    ``labelled`` has ``text`` and ``lang``; rows without either are passed over. At most
-    ``characters`` of a language's sample enter its automaton, an even share of each text.
+    ``labelled`` has ``text`` and ``lang``; rows without either are passed over. A text of up to
+    ``excerpts * characters`` characters enters its language's automaton whole, a longer one by that
+    many excerpts, spread evenly from its beginning to its end.
     """
-    from pyspark.sql import Window
-
     known = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0))
     order = Window.partitionBy("lang").orderBy(F.xxhash64(id_column), id_column)
-    chosen = [r[0] for r in known.select(id_column, "lang").withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= documents).select(id_column).collect()]
+    # Ids first: texts would be sorted along.
+    ranked = known.select(id_column, "lang").withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= documents)
+    chosen = known.where(F.col(id_column).isin([r[0] for r in ranked.select(id_column).collect()]))
+    step = (F.length("text") - characters) / (excerpts - 1)
+    spread = F.transform(F.sequence(F.lit(0), F.lit(excerpts - 1)), lambda k: F.substring(F.col("text"), F.floor(k * step).cast("int") + 1, F.lit(characters)))
+    sample = F.when(F.length("text") <= excerpts * characters, F.array("text")).otherwise(spread)
     parts: dict[str, list[str]] = {}
-    for row in known.where(F.col(id_column).isin(chosen)).select("lang", F.substring("text", 1, characters).alias("text")).orderBy("lang", F.xxhash64(id_column), id_column, "text").collect():
-        parts.setdefault(row["lang"], []).append(row["text"])
-    training = {}
-    for lang, texts in parts.items():
-        share = characters // len(texts)
-        spare = sum(max(0, share - len(t)) for t in texts)
-        longer = sum(len(t) > share for t in texts)
-        share += spare // longer if longer else 0
-        training[lang] = " ".join(t[:share] for t in texts)
-    return LanguageModel(training)
+    for row in chosen.select("lang", sample.alias("sample")).orderBy("lang", F.xxhash64(id_column), id_column, "sample").collect():
+        parts.setdefault(row["lang"], []).extend(row["sample"])
+    return LanguageModel({lang: " ".join(texts) for lang, texts in parts.items()})
 
 
 def identify_languages(texts: DataFrame, model: LanguageModel, id_column: str = "doc_id") -> DataFrame:

@@ -1,6 +1,7 @@
 """Corpus operators that judge each text by itself, against plain Python. All texts are made up."""
 
 import os
+import pickle
 import random
 import re
 
@@ -91,6 +92,29 @@ def test_language_with_the_fewest_phrases_wins(spark):
     assert nothing.where("lang_pred != 'und'").count() == 0
 
 
+def test_phrases_equal_a_plain_search():
+    rng = random.Random(9)
+    training = {k: "".join(rng.choices(v, k=300)) for k, v in {"one": "aab ", "two": "abbc"}.items()}
+    model = pickle.loads(pickle.dumps(language_id.LanguageModel(training)))
+    texts = ["".join(rng.choices("aabbcd", k=rng.randint(1, 200))) for _ in range(40)]
+    known = {k: " ".join(t.split()) for k, t in training.items()}
+
+    def plain(text, where):
+        count, at = 1, 0
+        for i in range(len(text)):
+            if text[at : i + 1] not in where:
+                count, at = count + 1, i if text[i] in where else i + 1
+        return count
+
+    assert model.phrases(*model._symbols(texts)).tolist() == [[plain(t, known[k]) for k in model.languages] for t in texts]
+
+
+def test_language_model_reads_long_texts_to_their_end(spark):
+    table = spark.createDataFrame([(1, "ab " * 3000 + "xyz " * 200, "one"), (2, "abc", "one"), (3, "cde", "two")], "doc_id long, text string, lang string")
+    training = language_id.train(table).training
+    assert "xyz" in training["one"] and "abc" in training["one"] and len(training["one"]) < 2000 and training["two"] == "cde"
+
+
 def test_licence_notices_are_found_with_their_place(spark):
     notice = "Licensed under the Apache License, Version 2.0"
     texts = [f"Some words. {notice}. And more.", "Released under  the\nMIT license!", "version 3 of the public transport map", None, "", notice + " " + notice]
