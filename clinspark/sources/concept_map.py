@@ -1,11 +1,17 @@
 """The concept-map CSV: provenance comment lines, a 12-column header, quoted data lines.
 
-The file arrives as one row per line (``line_no``, ``line``). Parsing is a ``from_csv`` per line,
-so it spreads over any number of tasks; the last line per (source_system, source_code) wins.
+The file arrives as one row per line (``line_no``, ``line``). A quoted field may hold line breaks, so
+whether a line starts a record depends on all quotes before it. Each line either keeps, switches or
+fixes that state; running sums over blocks of lines combine their effects, and one value a block
+passes through the driver. Records are then parsed by any number of tasks. The last record per
+(source_system, source_code) wins.
 """
 
 from __future__ import annotations
 
+import csv
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,28 +32,70 @@ FIELDNAMES = [
     "resolver",
 ]
 _ID_FIELDS = ("source_concept_id", "target_concept_id")
-_CSV_SCHEMA = ", ".join(f"{c} string" for c in FIELDNAMES)
-_CSV_OPTS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_CSV_OPTS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "multiLine": "true"}
+
+# Lines whose quotes are summed up in one task.
+BLOCK = 1 << 16
+
+# The rest of a quoted field up to its closing quote or the line's end; whole fields and their commas;
+# a last field that is still open. Possessive, so that long lines need no stack.
+_QUOTED = '[^"]*+(?:""[^"]*+)*+'
+_OPEN_END = f'(?:"{_QUOTED}"[^,]*+,|(?!")[^,]*+,)*+"{_QUOTED}$'
+_OPENS = f"^{_OPEN_END}"
+_STAYS_OPEN = f'^{_QUOTED}(?:$|"[^,]*+,{_OPEN_END})'
 
 
-def _classify(lines: DataFrame) -> DataFrame:
-    is_blank = F.regexp_replace("line", r"\s", "") == ""
-    is_comment = F.col("line").startswith("#")
-    kind = F.when(is_blank, F.lit("blank")).when(is_comment, F.lit("comment")).otherwise(F.lit("csv"))
-    return lines.select("line_no", "line", kind.alias("kind"))
+def _records(lines: DataFrame) -> DataFrame:
+    """(line_no, text, comment): comment lines and whole CSV records, without blank lines between them.
+
+    A record has the number of its first line; its lines are joined by line feeds.
+    """
+    block, own = F.floor(F.col("line_no") / BLOCK), Window.partitionBy("block").orderBy("line_no")
+    bare = F.col("line").startswith("#") | (F.regexp_replace("line", r"\s", "") == "")
+    # Whether a quoted field is open after the line, if none (shut) or one (open) was before it.
+    after_shut, after_open = ~bare & F.col("line").rlike(_OPENS), F.col("line").rlike(_STAYS_OPEN)
+    c = lines.select("line_no", "line", block.alias("block"), bare.alias("bare"), after_shut.alias("after_shut"), after_open.alias("after_open"))
+    c = c.withColumn("switches", F.sum((F.col("after_shut") & ~F.col("after_open")).cast("int")).over(own))
+    fixed = F.when(F.col("after_shut") == F.col("after_open"), F.col("after_shut").cast("int") - F.col("switches"))
+    c = c.withColumn("fixed", F.last(fixed, ignorenulls=True).over(own))
+
+    ends = c.groupBy("block").agg(F.max_by(F.struct("fixed", "switches"), "line_no").alias("e")).orderBy("block").collect()
+    states = accumulate(ends, lambda state, r: (r["e"]["switches"] + (state if r["e"]["fixed"] is None else r["e"]["fixed"])) % 2, initial=0)
+    open_blocks = [r["block"] for r, state in zip(ends, states, strict=False) if state]
+    entered_open = F.col("block").isin(open_blocks).cast("int") if open_blocks else F.lit(0)
+    after = F.pmod(F.col("switches") + F.coalesce("fixed", entered_open), F.lit(2))
+    starts = ~F.col("bare") & (F.lag(after).over(own).isNull() & (entered_open == 0) | (F.lag(after).over(own) == 0))
+    c = c.withColumn("inside", F.coalesce(F.lag(after).over(own), entered_open) == 1).withColumn("after", after)
+    c = c.withColumn("first", F.last(F.when(starts, F.col("line_no")), ignorenulls=True).over(own))
+    if open_blocks:
+        # The record that is open at a block's begin started in an earlier one.
+        last = {r["block"]: r["first"] for r in c.groupBy("block").agg(F.max("first").alias("first")).orderBy("block").collect()}
+        begun = dict(zip(last, accumulate(last.values(), lambda before, own: own or before, initial=0), strict=False))
+        carried = F.coalesce(*(F.when(F.col("block") == b, F.lit(begun[b]).cast("long")) for b in open_blocks))
+        c = c.withColumn("first", F.when(F.col("inside") & F.col("first").isNull(), carried).otherwise(F.col("first")))
+
+    single = c.where(~F.col("inside") & (F.col("after") == 0) & F.col("line").rlike(r"\S")).select("line_no", F.col("line").alias("text"), F.col("bare").alias("comment"))
+    parts = c.where(F.col("inside") | (F.col("after") == 1)).groupBy(F.col("first").alias("line_no")).agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("parts"))
+    return single.unionByName(parts.select("line_no", F.array_join("parts.line", "\n").alias("text"), F.lit(False).alias("comment")))
 
 
 def scan_concept_map(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(line_no, line) rows -> (map rows with line_no, provenance(key, value, line_no)).
 
-    The header is the first non-blank, non-comment line. Comment lines before it of the form
-    '# key: value' are provenance. Ids are integers with blank as 0; other blank text is NULL.
+    The header is the first non-blank, non-comment line; its names tell which column is which, and
+    a missing one is blank. Comment lines before it of the form '# key: value' are provenance. Ids
+    are integers with blank as 0; other blank text is NULL. ``line_no`` is a record's first line.
     """
-    c = _classify(lines)
-    header_no = c.where(F.col("kind") == "csv").agg(F.min("line_no")).first()[0]
-    c = c.withColumn("header_no", F.lit(header_no).cast("long"))
-    data = c.where((F.col("kind") == "csv") & (F.col("line_no") > F.col("header_no")))
-    parsed = data.select("line_no", F.from_csv("line", _CSV_SCHEMA, _CSV_OPTS).alias("r")).select("line_no", "r.*")
+    records = _records(lines)
+    header = records.where(~F.col("comment")).orderBy("line_no").select("line_no", "text").first()
+    names = [n.strip() for n in next(csv.reader([header["text"]]))] if header else []
+    # By position first: a name could occur twice, then the last one counts.
+    schema = ", ".join(f"c{i} string" for i in range(max(1, len(names))))
+    place = {name: f"r.c{i}" for i, name in enumerate(names)}
+    data = records.where(~F.col("comment") & (F.col("line_no") > (header["line_no"] if header else 0)))
+    text = F.regexp_replace("text", "\r$", "")
+    parsed = data.select("line_no", F.from_csv(text, schema, _CSV_OPTS).alias("r"))
+    parsed = parsed.select("line_no", *(F.col(place[n]).alias(n) if n in place else F.lit(None).cast("string").alias(n) for n in FIELDNAMES))
     cols = []
     for name in FIELDNAMES:
         if name in _ID_FIELDS:
@@ -59,9 +107,9 @@ def scan_concept_map(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     key = [F.coalesce(F.col("source_system"), F.lit("")), F.coalesce(F.col("source_code"), F.lit(""))]
     latest = Window.partitionBy(*key).orderBy(F.col("line_no").desc())
     rows = rows.withColumn("_rn", F.row_number().over(latest)).where("_rn = 1").drop("_rn")
-    prov_lines = c.where(
-        (F.col("kind") == "comment") & (F.col("header_no").isNull() | (F.col("line_no") < F.col("header_no")))
-    )
+    prov_lines = records.where("comment").withColumnRenamed("text", "line")
+    if header:
+        prov_lines = prov_lines.where(F.col("line_no") < header["line_no"])
     body = F.regexp_replace("line", r"^[# ]+", "")
     prov = prov_lines.where(body.contains(":")).select(
         F.trim(F.substring_index(body, ":", 1)).alias("key"),
@@ -73,15 +121,15 @@ def scan_concept_map(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def read_concept_map_file(spark: SparkSession, path: str) -> DataFrame:
     """Read a concept-map CSV file into (line_no, line) rows, numbered from 1 in file order."""
-    text = spark.read.text(path, wholetext=True)
-    lines = text.select(F.posexplode(F.split(F.regexp_replace("value", "\r\n?", "\n"), "\n")).alias("i", "line"))
-    return lines.select((F.col("i") + 1).cast("long").alias("line_no"), "line")
+    split = F.col("_metadata")
+    lines = spark.read.text(path, lineSep="\n").select(split["file_path"].alias("file"), split["file_block_start"].alias("begin"), F.monotonically_increasing_id().alias("nth"), F.col("value").alias("line"))
+    return dense_number(lines, ["file", "begin", "nth"], "line_no").select("line_no", "line")
 
 
 def _csv_field(c) -> F.Column:
-    """One CSV field: quoted when it holds a comma, quote or line break, quotes doubled."""
+    """One CSV field: quoted when it holds a comma, quote or line break, or starts like a comment; quotes doubled."""
     text = c.cast("string")
-    needs = text.rlike('[,"\r\n]')
+    needs = text.rlike('[,"\r\n]|^#')
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
     return F.coalesce(F.when(needs, quoted).otherwise(text), F.lit(""))
 

@@ -2,7 +2,10 @@
 
 import os
 
+import pytest
+
 from clinspark.operators import terminology as T
+from clinspark.sources import concept_map
 from clinspark.sources.concept_map import read_concept_map_file, scan_concept_map, write_concept_map
 
 HEADER = ("source_system,source_code,source_display,source_concept_id,target_concept_id,target_concept_name,"
@@ -96,3 +99,73 @@ def test_scan_matches_csv_module(spark, data_root):
         lines = spark.read.parquet(os.path.join(base, "concept_map_csv.parquet"))
         got = {(r.source_system, r.source_code): tuple(r[k] for k in header) for r in scan_concept_map(lines)[0].collect()}
         assert got == expected
+
+
+# Made-up file: breaks, comment signs, blank lines and quotes inside quoted fields.
+SPANNING = [
+    '# note: an odd " quote',
+    "resolver,source_code,source_system,source_display,target_concept_id",
+    't,1,urn:a,"two',
+    'lines",2000000001',
+    't,2,urn:a,"# not a comment',
+    "",
+    '# neither is this, ""quoted""',
+    'end",2000000002',
+    '# a comment with " one quote',
+    't,3,urn:a,6" pipe,2000000003',
+    't,"4","urn:a","x ""y""","2000000004"',
+    't,5,urn:a,"a',
+    'b","',
+    '2000000005"',
+    't,"6","urn:a",,\r',
+]
+
+
+def _by_csv_module(lines):
+    """The same file by Python's reader, comments and blank lines between records taken out by hand."""
+    import csv
+    import io
+
+    out, pending = [], []
+    for line in lines:
+        if not pending and (line.startswith("#") or not line.strip()):
+            continue
+        pending.append(line)
+        # A record is whole when one more plain line is read as a record of its own.
+        records = list(csv.reader(io.StringIO("\n".join([*pending, "end"]), newline="")))
+        if records[-1] == ["end"]:
+            out.append(records[0])
+            pending = []
+    return out
+
+
+@pytest.mark.parametrize("block", [1, 2, 3, 5, 1 << 16])
+def test_records_that_span_lines(spark, monkeypatch, block):
+    monkeypatch.setattr(concept_map, "BLOCK", block)
+    lines = spark.createDataFrame([(i + 1, line) for i, line in enumerate(SPANNING)], "line_no long, line string")
+    header, *records = _by_csv_module(SPANNING)
+    expected = {r[1]: (r[header.index("source_display")] or None, int(r[header.index("target_concept_id")].strip() or 0)) for r in records}
+    rows, provenance = scan_concept_map(lines)
+    assert {r.source_code: (r.source_display, r.target_concept_id) for r in rows.collect()} == expected
+    assert len(expected) == 6 and expected["2"][0] == '# not a comment\n\n# neither is this, "quoted"\nend'
+    assert [(r.key, r.value) for r in provenance.collect()] == [("note", 'an odd " quote')]
+
+
+def test_written_fields_come_back_whole(spark, scratch):
+    lines = [HEADER] + [f'{system},{code},"{text}",,1,,,,,,,' for system, code, text in (('"#a"', "1", "x\r\n\ny"), ('"u,v"', '"a\nb"', '""'), ("b", "3", '"",""\n# z'), ("b", "0" * 40, " w "))]
+    raw = [(i + 1, line) for i, line in enumerate("\n".join(lines).split("\n"))]
+    rows, provenance = scan_concept_map(spark.createDataFrame(raw, "line_no long, line string"))
+    path = os.path.join(scratch, "map")
+    assert write_concept_map(spark, rows, provenance, path).count() == 4
+    back = scan_concept_map(read_concept_map_file(spark, path))[0]
+    whole = {tuple(r) for r in rows.drop("line_no").collect()}
+    assert whole == {tuple(r) for r in back.drop("line_no").collect()}
+    assert {r[2] for r in whole} == {"x\r\n\ny", '"', '","\n# z', " w "}
+
+
+def test_long_lines_and_a_file_without_records(spark):
+    long = '"' + 'a ""b"" ' * 20_000 + '"'
+    lines = spark.createDataFrame([(1, HEADER), (2, f"s,1,{long},,5" + "," * 7)], "line_no long, line string")
+    assert len(scan_concept_map(lines)[0].first()["source_display"]) == 20_000 * 6
+    for rows in (lines.limit(0), lines.limit(1)):
+        assert [f.count() for f in scan_concept_map(rows)] == [0, 0]
