@@ -146,3 +146,29 @@ def address_geo(address: Column, axis: str) -> Column:
     """latitude/longitude of the first extension whose url ends in 'geolocation'."""
     geo = F.get(F.filter(address["extension"], lambda e: F.coalesce(e["url"], F.lit("")).endswith("geolocation")), 0)
     return F.get(F.filter(geo["extension"], lambda s: s["url"] == axis), 0)["valueDecimal"]
+
+
+# One level down from the open nodes: fields of objects, and elements of arrays under their array's name.
+_NODES = "array<struct<key: string, value: variant>>"
+_BELOW = f"""
+flatten(transform(walk.open, n -> coalesce(
+  transform(map_entries(try_variant_get(n.value, '$', 'map<string, variant>')), e -> struct(e.key as key, e.value as value)),
+  transform(try_variant_get(n.value, '$', 'array<variant>'), v -> struct(n.key as key, v as value)),
+  cast(array() as {_NODES}))))
+"""
+
+
+def json_elements(text: str, name: str) -> Column:
+    """All objects that a field called ``name`` holds in the JSON column ``text``, as variants.
+
+    The walk goes level by level through objects and arrays, to any depth. An array counts as its
+    elements. What isn't JSON has no elements.
+    """
+    root = f"cast(array(struct('' as key, try_parse_json({text}) as value)) as {_NODES})"
+    named = f"filter(walk.open, n -> n.key = '{name}' and try_variant_get(n.value, '$', 'map<string, variant>') is not null)"
+    step = f"struct({_BELOW} as open, concat(walk.found, transform({named}, n -> n.value)) as found)"
+    # No text is nested deeper than it has opening brackets.
+    return F.expr(
+        f"aggregate(sequence(0, regexp_count({text}, '[{{\\\\[]')), struct({root} as open, cast(array() as array<variant>) as found), "
+        f"(walk, level) -> if(size(walk.open) = 0, walk, {step}), walk -> walk.found)"
+    )

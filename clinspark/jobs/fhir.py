@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clinspark import constants as K
 from clinspark.cdm_schema import COLUMNS, column_type
-from clinspark.functions.fhirjson import CONCEPT
+from clinspark.functions.fhirjson import CONCEPT, json_elements
 from clinspark.jobs.context import fhir_load
 from clinspark.operators import terminology as T
 from clinspark.plans.load import CDM_TABLES
@@ -340,17 +340,11 @@ def codeable_concept_resolve(spark: SparkSession, base_dir: str) -> DataFrame:
     return resolved.select("pos", "element", "concept_id", "source_concept_id", "source_code", "attempts")
 
 
-# The array of a ``coding`` element: strings count as a whole, so brackets in a display are text, and
-# an element may hold arrays of its own.
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_CODING_ARRAY = rf'"coding"\s*+:\s*+(\[(?:[^\[\]"]++|{_STRING}|\[(?:[^\[\]"]++|{_STRING})*+\])*+\])'
-
-
 def concept_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each distinct (system, code) of any coding element in the corpus, resolved through the map."""
     L = fhir_load(spark, base_dir)
-    arrays = L.corpus.select(F.explode(F.regexp_extract_all("resource", F.lit(_CODING_ARRAY), 1)).alias("a"))
-    codings = arrays.select(F.explode(F.from_json("a", "array<struct<system:string,code:string>>")).alias("c"))
-    distinct = codings.select(F.coalesce(F.col("c.system"), F.lit("")).alias("system"), F.col("c.code").alias("code")).distinct()
+    codings = L.corpus.select(F.explode(json_elements("resource", "coding")).alias("c"))
+    system, code = (F.try_variant_get("c", f"$.{field}", "string") for field in ("system", "code"))
+    distinct = codings.select(F.coalesce(system, F.lit("")).alias("system"), code.alias("code")).distinct()
     looked = T.concept_lookup(distinct, L.concept_map)
     return looked.select("system", "code", "concept_id", "source_concept_id", "vocabulary_id", "domain_id", "resolution", "mapped")

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_REFERENCE_VALUE = r'"reference"\s*:\s*"((?:[^"\\]|\\.)*)"'
+# Possessive, so that a long reference needs no stack.
+_REFERENCE_VALUE = r'"reference"\s*+:\s*+"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 
 
 def reference_index(corpus: DataFrame) -> DataFrame:
@@ -20,7 +21,8 @@ def reference_index(corpus: DataFrame) -> DataFrame:
 
     type_id ('<type>/<id>') and identifier ('<type>|<system>|<value>') keys: the last resource
     wins. full_url keys: the last explicit fullUrl wins, else the first resource whose id gives
-    the 'urn:uuid:<id>' form. ``first_pos`` is when the key was first indexed.
+    the 'urn:uuid:<id>' form. ``first_pos`` is when the key was first indexed, ``ident_values`` the
+    values of an identifier key: several if a system holds a bar, so that the key can be read twice.
     """
     base = corpus.select("pos", "resource_type", "id", "full_url", "resource")
     has_id = F.coalesce(F.col("id"), F.lit("")) != ""
@@ -58,16 +60,18 @@ def reference_index(corpus: DataFrame) -> DataFrame:
         "pos",
         "resource_type",
         "id",
+        F.col("ident.value").alias("ident_value"),
     )
-    keys = type_id.unionByName(explicit_url).unionByName(uuid_url).unionByName(identifier)
+    keys = type_id.unionByName(explicit_url).unionByName(uuid_url).unionByName(identifier, allowMissingColumns=True)
     # Explicit keys win by highest pos; implicit urn:uuid forms only when no explicit one exists,
     # and then the lowest pos. Encoding the rank as one signed long keeps this a hash aggregate.
     rank = F.when(F.col("explicit"), F.col("pos")).otherwise(-F.col("pos"))
     won = keys.withColumn("rank", rank).groupBy("kind", "key").agg(
         F.max_by(F.struct("resource_type", "id", "pos"), "rank").alias("w"),
         F.min("pos").alias("first_pos"),
+        F.collect_set("ident_value").alias("ident_values"),
     )
-    return won.select("kind", "key", "w.resource_type", "w.id", "w.pos", "first_pos")
+    return won.select("kind", "key", "w.resource_type", "w.id", "w.pos", "first_pos", "ident_values")
 
 
 def extract_references(resource_text) -> F.Column:
@@ -151,8 +155,7 @@ def reference_resolve(corpus: DataFrame, index: DataFrame) -> DataFrame:
         index.where(F.col("kind") == "identifier")
         .select(
             F.col("resource_type").alias("q_type"),
-            # The key is type, system and value; only the value may hold further bars.
-            F.regexp_extract("key", r"(?s)^[^|]*\|[^|]*\|(.*)$", 1).alias("ident_value"),
+            F.explode("ident_values").alias("ident_value"),
             F.struct("first_pos", "resource_type", "id", "pos").alias("c"),
         )
         .groupBy("q_type", "ident_value")

@@ -80,6 +80,7 @@ def scan_bundles(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     resourceType is one row with entry_pos -1. Unparseable documents go to quarantine.
     """
     docs = files.where(_is_json_document(F.col("bundle_path")))
+    docs = docs.select("bundle_path", strip_ws("body").alias("body"))
     docs = docs.select(
         "bundle_path",
         "body",
@@ -87,10 +88,10 @@ def scan_bundles(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     facts = F.struct(_string(F.col("o.resourceType")).alias("resourceType"), _string(F.col("o.id")).alias("id"), F.col("o.entry").alias("entry"))
     docs = docs.select("bundle_path", "body", F.when(F.col("o").isNotNull(), facts).alias("d"))
-    bad = F.col("d").isNull() | ~F.ltrim("body").startswith("{")
+    bad = F.col("d").isNull() | ~F.col("body").startswith("{")
     quarantine = docs.where(bad).select(
         "bundle_path",
-        F.when(~F.ltrim("body").startswith("{"), F.lit("not_object")).otherwise(F.lit("malformed")).alias("reason"),
+        F.when(~F.col("body").startswith("{"), F.lit("not_object")).otherwise(F.lit("malformed")).alias("reason"),
     )
     good = docs.where(~bad)
     bundles = good.where(F.col("d.resourceType") == "Bundle")

@@ -5,8 +5,10 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from clinspark.functions.fhirjson import json_elements
 from clinspark.operators import reconcile as R
 from clinspark.operators.export import Exporter
+from clinspark.operators.references import reference_index, reference_resolve
 from clinspark.plans.load import FhirLoad
 from clinspark.sources.fhir import scan_bundles, scan_ndjson
 
@@ -78,3 +80,40 @@ def test_what_is_not_a_resource_is_rejected(spark, text, reason):
 def test_an_id_that_is_no_string_is_null(spark):
     good, _ = scan_ndjson(lines_of(spark, ['{"resourceType":"Basic","id":7}', '{"resourceType":"Basic","id":"7"}']))
     assert [r.id for r in good.orderBy("line_no").collect()] == [None, "7"]
+
+
+@pytest.mark.parametrize("space", ["\n", "\t", " \r\n\t"])
+def test_white_space_around_a_document_is_no_part_of_it(spark, space):
+    text = '{"resourceType":"Bundle","entry":[{"resource":{"resourceType":"Basic","id":"k"}}]}'
+    for body, pos in ((text, 0), ('{"resourceType":"Basic","id":"k"}', -1)):
+        files = spark.createDataFrame([("a.json", space + body + space)], "bundle_path string, body string")
+        found, quarantine = scan_bundles(files)
+        assert [(r.entry_pos, r.id) for r in found.collect()] == [(pos, "k")] and quarantine.count() == 0
+
+
+def resolved(spark, resources):
+    """Reference texts of the resources and where each leads, in a corpus of their own."""
+    rows = [(i + 1, r["resourceType"], r.get("id"), None, json.dumps(r)) for i, r in enumerate(resources)]
+    corpus = spark.createDataFrame(rows, "pos long, resource_type string, id string, full_url string, resource string")
+    return {r.reference: (r.target_pos, r.id, r.miss_label) for r in reference_resolve(corpus, reference_index(corpus)).collect()}
+
+
+def test_long_references_and_identifier_systems_with_bars(spark):
+    long = "Patient/" + "x" * 40_000
+    people = [{"resourceType": "Patient", "id": i, "identifier": [{"system": s, "value": v}]} for i, s, v in (("p", "urn:a|b", "7"), ("q", "urn:c", "8|9"), ("r", "urn:d", "7"))]
+    texts = [long, "Patient?identifier=urn:a|b|7", "Patient?identifier=urn:other|7", "Patient?identifier=7", 'Patient/"\\q"', "Patient?identifier=urn:c|9"]
+    found = resolved(spark, people + [{"resourceType": "Basic", "a": [{"reference": t}]} for t in texts])
+    assert found == {
+        long: (None, "x" * 40_000, "Patient/id"), texts[1]: (1, "p", None), texts[2]: (1, "p", None), texts[3]: (1, "p", None),
+        texts[4]: (None, '"\\q"', "Patient/id"), texts[5]: (None, None, "Patient?identifier"),
+    }
+
+
+def test_elements_are_found_at_any_depth(spark):
+    coding = {"system": "s", "code": "top", "extension": [{"extension": [{"url": "u", "valueCodeableConcept": {"coding": [{"code": "nested"}, {"display": '"coding":[{'}]}}]}]}
+    deep = {"coding": [{"code": "deep"}]}
+    for _ in range(40):
+        deep = {"part": [[deep]]}
+    texts = [json.dumps({"code": {"coding": [coding]}, "coding": {"code": "alone"}, "note": "coding"}), json.dumps(deep), "{}", "no JSON", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "resource string").select(F.explode(json_elements("resource", "coding")).alias("c"))
+    assert sorted(str(r[0]) for r in rows.select(F.try_variant_get("c", "$.code", "string")).collect()) == ["None", "alone", "deep", "nested", "top"]
