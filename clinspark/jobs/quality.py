@@ -29,71 +29,69 @@ def _declared(spark: SparkSession, base_dir: str) -> DataFrame:
     return T.declared_concepts(rows)
 
 
-def _select(df: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    return df.select("check", "target", "severity", "examined", "failures", "passed", *(extra or []))
+def _checks(spark: SparkSession, base_dir: str) -> Q.Conformance:
+    return Q.Conformance(cdm_tables(spark, base_dir), spark)
 
 
-def _results(frames: list[DataFrame], spark) -> DataFrame:
-    return Q._union(frames, spark)
+def _select(df: DataFrame, *extra: str) -> DataFrame:
+    return df.select("check", "target", "severity", "examined", "failures", "passed", *extra)
 
 
 def check_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = [r for r in Q.row_checks(cdm_tables(spark, base_dir))]
-    return _select(_results(rows, spark).where(F.col("check") == "not_null"))
+    return _select(_checks(spark, base_dir).not_null())
 
 
 def check_varchar_length(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = Q.row_checks(cdm_tables(spark, base_dir))
-    return _select(_results(rows, spark).where(F.col("check") == "varchar_length"), ["examples"])
+    return _select(_checks(spark, base_dir).varchar_length(), "examples")
 
 
 def check_temporal_order(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = Q.row_checks(cdm_tables(spark, base_dir))
-    return _select(_results(rows, spark).where(F.col("check") == "temporal_order"))
+    return _select(_checks(spark, base_dir).temporal_order())
 
 
 def check_primary_key(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _select(_results(Q.primary_key_checks(cdm_tables(spark, base_dir)), spark))
+    return _select(_checks(spark, base_dir).primary_key())
 
 
 def check_foreign_key(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _select(_results(Q.foreign_key_checks(cdm_tables(spark, base_dir)), spark))
+    return _select(_checks(spark, base_dir).foreign_key())
 
 
 def check_foreign_key_not_applicable(spark: SparkSession, base_dir: str) -> DataFrame:
-    row = Q.foreign_key_not_applicable(cdm_tables(spark, base_dir), spark)
+    row = _checks(spark, base_dir).foreign_key_not_applicable()
     return row.select("check", "target", "severity", "detail", "examined", "failures", "passed")
 
 
 def check_concept_declared(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = Q.concept_declared_checks(cdm_tables(spark, base_dir), _declared(spark, base_dir))
-    return _select(_results(rows, spark), ["examples"])
+    checks = Q.Conformance(cdm_tables(spark, base_dir), spark, _declared(spark, base_dir))
+    return _select(checks.concept_declared(), "examples")
 
 
 def check_event_after_birth(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _select(_results(Q.event_after_birth_checks(cdm_tables(spark, base_dir)), spark))
+    return _select(_checks(spark, base_dir).event_after_birth())
 
 
 def check_event_in_period(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _select(_results(Q.event_in_period_checks(cdm_tables(spark, base_dir)), spark))
+    return _select(_checks(spark, base_dir).event_in_period())
 
 
 def check_visit_person(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _select(_results(Q.visit_person_checks(cdm_tables(spark, base_dir)), spark))
+    return _select(_checks(spark, base_dir).visit_person())
 
 
 def check_death_last_event(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _select(_results(Q.death_last_event_check(cdm_tables(spark, base_dir)), spark))
+    return _select(_checks(spark, base_dir).death_last_event())
 
 
 def check_person_has_period(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _select(_results(Q.person_has_period_check(cdm_tables(spark, base_dir)), spark))
+    return _select(_checks(spark, base_dir).person_has_period())
 
 
 def conformance_results(spark: SparkSession, base_dir: str) -> DataFrame:
     """All check rows, written once as a table (with examples) and read back."""
-    results = Q.run_all(cdm_tables(spark, base_dir), _declared(spark, base_dir))
-    return stager_for(spark, base_dir).stage(results, "conformance_results")
+    stager = stager_for(spark, base_dir)
+    checks = Q.Conformance(cdm_tables(spark, base_dir), spark, _declared(spark, base_dir), stager)
+    return stager.stage(checks.run_all(), "conformance_results")
 
 
 def conformance_gate(spark: SparkSession, base_dir: str) -> DataFrame:
