@@ -26,9 +26,8 @@ def load_exporter(spark: SparkSession, base_dir: str) -> Exporter:
     """Exporter over the folder's own load: its CDM tables and lineage, written once."""
     L = fhir_load(spark, base_dir)
     if getattr(L, "exporter", None) is None:
-        tables = {name: L.stager.stage(df, f"cdm_{name}") for name, df in L.tables().items() if name != "cdm_source"}
-        lineage = L.stager.stage(L.lineage, "cdm_lineage")
-        L.exporter = Exporter(tables, L.concept_map, lineage)
+        tables = {name: df for name, df in L.written.items() if name not in ("cdm_source", "lineage")}
+        L.exporter = Exporter(tables, L.concept_map, L.written["lineage"])
     return L.exporter
 
 

@@ -11,7 +11,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clinspark import constants as K
 from clinspark.cdm_schema import COLUMNS, column_type
 from clinspark.functions.fhirjson import CONCEPT, json_elements
 from clinspark.jobs.context import fhir_load
@@ -50,42 +49,8 @@ def reference_resolve(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def unresolved_references(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Failed lookups per miss label, counting the attempts the load makes.
-
-    Every event's person reference is tried; kept events then try their visit and provider
-    candidates up to the one that decides, once per CDM row they produce (component rows repeat
-    them). Kept encounters also try serviceProvider, kept requests their medicationReference.
-    """
-    L = fhir_load(spark, base_dir)
-    refs = L.event_refs
-    person = refs.where(F.col("role") == "person").select("pos", "miss_label", F.lit(1).alias("w"))
-    kept = L.kept_events.select("pos", "resource_type")
-    rows_per = (
-        L.observation_kept.groupBy("pos").agg(F.count(F.lit(1)).alias("n"))
-    )
-    has_id = F.coalesce(F.col("id"), F.lit("")) != ""
-    cand = refs.where(F.col("role") != "person").join(kept, "pos")
-    first_visit = cand.where((F.col("role") == "visit") & has_id).groupBy("pos").agg(F.min("rank").alias("v_stop"))
-    first_part = cand.where((F.col("role") == "participant") & has_id).groupBy("pos").agg(F.min("rank").alias("p_stop"))
-    prov_keys = L.static_keys.where(F.col("table_name") == "provider").select(F.col("source_key").alias("_sk"))
-    known = cand.where(F.col("role") == "other").join(
-        prov_keys, F.concat(F.lit("Practitioner/"), F.col("id")) == F.col("_sk")
-    ).groupBy("pos").agg(F.min("rank").alias("o_stop"))
-    c = cand.join(first_visit, "pos", "left").join(first_part, "pos", "left").join(known, "pos", "left")
-    tried = (
-        ((F.col("role") == "visit") & (F.col("v_stop").isNull() | (F.col("rank") <= F.col("v_stop"))))
-        | ((F.col("role") == "participant") & (F.col("p_stop").isNull() | (F.col("rank") <= F.col("p_stop"))))
-        | ((F.col("role") == "other") & F.col("p_stop").isNull() & (F.col("o_stop").isNull() | (F.col("rank") <= F.col("o_stop"))))
-    )
-    c = c.where(tried).join(rows_per, "pos", "left").select("pos", "miss_label", F.coalesce(F.col("n"), F.lit(1)).alias("w"))
-    res = L.resolved.select(F.col("reference").alias("ref"), "miss_label")
-    enc = L.events["Encounter"].join(kept, "pos", "semi").select(F.col("r.serviceProvider.reference").alias("ref"))
-    mr = L.events["MedicationRequest"].join(kept, "pos", "semi").join(
-        L.medication_links.where(F.col("source") != "inline"), "pos", "semi"
-    ).select(F.col("r.medicationReference.reference").alias("ref"))
-    extra = enc.unionByName(mr).join(res, "ref").select(F.lit(None).cast("long").alias("pos"), "miss_label", F.lit(1).alias("w"))
-    allr = person.unionByName(c).unionByName(extra)
-    return allr.where(F.col("miss_label").isNotNull()).groupBy("miss_label").agg(F.sum("w").cast("long").alias("attempts"))
+    """Failed lookups per miss label, counting the attempts the load makes."""
+    return fhir_load(spark, base_dir).unresolved_references()
 
 
 # ----------------------------------------------------------------------------- keys
@@ -198,14 +163,7 @@ def link_medication(spark: SparkSession, base_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- metrics
 def resource_census(spark: SparkSession, base_dir: str) -> DataFrame:
     """Resources per type (repeats included), flagged in or out of scope, plus a total row."""
-    corpus = fhir_load(spark, base_dir).corpus
-    per = corpus.groupBy("resource_type").agg(F.count(F.lit(1)).alias("resources"))
-    per = per.select("resource_type", F.col("resources").cast("long"), F.col("resource_type").isin(K.IN_SCOPE_TYPES).alias("in_scope"))
-    total = per.agg(F.sum("resources").cast("long").alias("resources")).select(
-        F.lit("(total)").alias("resource_type"), F.coalesce(F.col("resources"), F.lit(0)).cast("long").alias("resources"),
-        F.lit(None).cast("boolean").alias("in_scope"),
-    )
-    return per.unionByName(total)
+    return fhir_load(spark, base_dir).resource_census()
 
 
 def load_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -252,17 +210,8 @@ def top_unmapped_codes(spark: SparkSession, base_dir: str) -> DataFrame:
 def fhir_to_cdm(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole load; writes the 13 CDM tables and the lineage table, returns rows per table."""
     L = fhir_load(spark, base_dir)
-    out = L.stager.path("cdm")
-    for name, frame in L.tables().items():
-        frame.write.mode("overwrite").parquet(f"{out}/{name}")
-    L.lineage.write.mode("overwrite").parquet(f"{out}/lineage")
-    read_back = [spark.read.parquet(f"{out}/{t}").select(F.lit(t).alias("omop_table")) for t in CDM_TABLES + ["lineage"]]
-    allr = read_back[0]
-    for r in read_back[1:]:
-        allr = allr.unionByName(r)
-    counts = allr.groupBy("omop_table").agg(F.count(F.lit(1)).alias("rows"))
-    names = spark.createDataFrame([(t,) for t in CDM_TABLES + ["lineage"]], "omop_table string")
-    return names.join(counts, "omop_table", "left").select("omop_table", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))
+    lineage = L.written["lineage"].agg(F.lit("lineage").alias("omop_table"), F.count("*").alias("rows"))
+    return L.row_counts().unionByName(lineage)
 
 
 def cdm_table_write(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as _dt
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinspark import constants as K
@@ -98,6 +98,7 @@ class FhirLoad:
         self.holder = holder
         self.release_date = release_date or _dt.date.today()
         self.extra_resources = extra_resources
+        self._counted: dict[str, dict[str, int]] | None = None
 
     # ------------------------------------------------------------------ sources
     @cached_property
@@ -984,36 +985,100 @@ class FhirLoad:
         )
         return p.unionByName(loc).unionByName(skipped).unionByName(over).distinct().orderBy("kind", "subject", "reason")
 
+    def resource_census(self) -> DataFrame:
+        """Resources per type (repeats included), flagged in or out of scope, plus a total row."""
+        corpus = self.corpus
+        per = corpus.groupBy("resource_type").agg(F.count(F.lit(1)).alias("resources"))
+        per = per.select("resource_type", F.col("resources").cast("long"), F.col("resource_type").isin(K.IN_SCOPE_TYPES).alias("in_scope"))
+        total = per.agg(F.sum("resources").cast("long").alias("resources")).select(
+            F.lit("(total)").alias("resource_type"), F.coalesce(F.col("resources"), F.lit(0)).cast("long").alias("resources"),
+            F.lit(None).cast("boolean").alias("in_scope"),
+        )
+        return per.unionByName(total)
+
+    def unresolved_references(self) -> DataFrame:
+        """Failed lookups per miss label, counting the attempts the load makes.
+
+        Every event's person reference is tried; kept events then try their visit and provider
+        candidates up to the one that decides, once per CDM row they produce (component rows repeat
+        them). Kept encounters also try serviceProvider, kept requests their medicationReference.
+        """
+        refs = self.event_refs
+        person = refs.where(F.col("role") == "person").select("pos", "miss_label", F.lit(1).alias("w"))
+        kept = self.kept_events.select("pos", "resource_type")
+        rows_per = (
+            self.observation_kept.groupBy("pos").agg(F.count(F.lit(1)).alias("n"))
+        )
+        has_id = F.coalesce(F.col("id"), F.lit("")) != ""
+        cand = refs.where(F.col("role") != "person").join(kept, "pos")
+        first_visit = cand.where((F.col("role") == "visit") & has_id).groupBy("pos").agg(F.min("rank").alias("v_stop"))
+        first_part = cand.where((F.col("role") == "participant") & has_id).groupBy("pos").agg(F.min("rank").alias("p_stop"))
+        prov_keys = self.static_keys.where(F.col("table_name") == "provider").select(F.col("source_key").alias("_sk"))
+        known = cand.where(F.col("role") == "other").join(
+            prov_keys, F.concat(F.lit("Practitioner/"), F.col("id")) == F.col("_sk")
+        ).groupBy("pos").agg(F.min("rank").alias("o_stop"))
+        c = cand.join(first_visit, "pos", "left").join(first_part, "pos", "left").join(known, "pos", "left")
+        tried = (
+            ((F.col("role") == "visit") & (F.col("v_stop").isNull() | (F.col("rank") <= F.col("v_stop"))))
+            | ((F.col("role") == "participant") & (F.col("p_stop").isNull() | (F.col("rank") <= F.col("p_stop"))))
+            | ((F.col("role") == "other") & F.col("p_stop").isNull() & (F.col("o_stop").isNull() | (F.col("rank") <= F.col("o_stop"))))
+        )
+        c = c.where(tried).join(rows_per, "pos", "left").select("pos", "miss_label", F.coalesce(F.col("n"), F.lit(1)).alias("w"))
+        res = self.resolved.select(F.col("reference").alias("ref"), "miss_label")
+        enc = self.events["Encounter"].join(kept, "pos", "semi").select(F.col("r.serviceProvider.reference").alias("ref"))
+        mr = self.events["MedicationRequest"].join(kept, "pos", "semi").join(
+            self.medication_links.where(F.col("source") != "inline"), "pos", "semi"
+        ).select(F.col("r.medicationReference.reference").alias("ref"))
+        extra = enc.unionByName(mr).join(res, "ref").select(F.lit(None).cast("long").alias("pos"), "miss_label", F.lit(1).alias("w"))
+        allr = person.unionByName(c).unionByName(extra)
+        return allr.where(F.col("miss_label").isNotNull()).groupBy("miss_label").agg(F.sum("w").cast("long").alias("attempts"))
+
+    def write(self, folder: str) -> dict[str, DataFrame]:
+        """Write every CDM table and the lineage below ``folder`` and read them back.
+
+        Rows are counted while they are written, so that no table is computed again for its counts.
+        """
+        counted = {}
+        for name, frame in {**self.tables(), "lineage": self.lineage}.items():
+            seen = Observation(name)
+            prescribed = F.col("drug_type_concept_id") == K.TYPE_EHR_PRESCRIPTION if name == "drug_exposure" else F.lit(False)
+            frame = frame.observe(seen, F.count("*").alias("rows"), F.count_if(prescribed).alias("prescribed"))
+            frame.write.mode("overwrite").parquet(f"{folder}/{name}")
+            counted[name] = {"rows": 0, "prescribed": 0, **seen.get}
+        self._counted = counted
+        return {name: self.spark.read.parquet(f"{folder}/{name}") for name in counted}
+
+    @cached_property
+    def written(self) -> dict[str, DataFrame]:
+        """The CDM tables and the lineage, written once below the load's own folder."""
+        return self.write(self.stager.path("cdm"))
+
+    def _counts(self) -> dict[str, dict[str, int]]:
+        if self._counted is None:
+            _ = self.written
+        return self._counted
+
     def row_counts(self) -> DataFrame:
         """Rows per CDM table, zeros included."""
-        parts = [self.table(t).select(F.lit(t).alias("omop_table")) for t in CDM_TABLES]
-        allrows = parts[0]
-        for p in parts[1:]:
-            allrows = allrows.unionByName(p)
-        counts = allrows.groupBy("omop_table").count()
-        names = self.spark.createDataFrame([(t,) for t in CDM_TABLES], "omop_table string")
-        return names.join(counts, "omop_table", "left").select("omop_table", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("rows"))
+        counts = self._counts()
+        return self.spark.createDataFrame([(t, counts[t]["rows"]) for t in CDM_TABLES], "omop_table string, rows long")
 
     def rows_by_source_type(self) -> DataFrame:
-        """CDM rows produced per source resource type (DEATH counts toward Patient)."""
-        src = {
-            "care_site": "Organization",
-            "provider": "Practitioner",
-            "person": "Patient",
-            "death": "Patient",
-            "visit_occurrence": "Encounter",
-            "condition_occurrence": "Condition",
-            "procedure_occurrence": "Procedure",
-            "measurement": "Observation",
-            "observation": "Observation",
+        """CDM rows produced per source resource type (DEATH counts toward Patient), of types with any."""
+        rows = {name: c["rows"] for name, c in self._counts().items()}
+        prescribed = self._counts()["drug_exposure"]["prescribed"]
+        produced = {
+            "Organization": rows["care_site"],
+            "Practitioner": rows["provider"],
+            "Patient": rows["person"] + rows["death"],
+            "Encounter": rows["visit_occurrence"],
+            "Condition": rows["condition_occurrence"],
+            "Procedure": rows["procedure_occurrence"],
+            "Observation": rows["measurement"] + rows["observation"],
+            "MedicationRequest": prescribed,
+            "Immunization": rows["drug_exposure"] - prescribed,
         }
-        parts = [self.table(t).select(F.lit(s).alias("resource_type")) for t, s in src.items()]
-        parts.append(self.drug_request.select(F.lit("MedicationRequest").alias("resource_type")))
-        parts.append(self.drug_immunization.select(F.lit("Immunization").alias("resource_type")))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.groupBy("resource_type").agg(F.count(F.lit(1)).alias("cdm_rows"))
+        return self.spark.createDataFrame([(t, n) for t, n in produced.items() if n], "resource_type string, cdm_rows long")
 
 
 T_FIELDS = [
