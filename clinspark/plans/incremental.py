@@ -1,7 +1,7 @@
 """Apply a new FHIR export to stored CDM tables with stable keys.
 
 The stored tables' lineage says which resource each row came from. A resource that is exported again
-replaces its own row under the same key; a new one gets the next key after the stored maximum. Rows
+replaces its own row under the same key, unless it gives no row now; a new one gets the next key after the stored maximum. Rows
 of resources that the export doesn't hold stay as they are. Where lineage has no persons, they are
 matched on ``person_source_value``, the FHIR Patient id, unless its 50 characters may be a cut id.
 """
@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from clinspark.operators.keys import dense_number
 from clinspark.plans.load import FhirLoad
+from clinspark.sources.snapshots import Snapshots
 
+UPSERTED = ("person", "visit_occurrence", "measurement")
 LINEAGE = "omop_table string, surrogate_key long, source_reference string"
 
 # Link columns of the upserted tables and the table whose keys they hold.
@@ -72,10 +74,24 @@ def incremental_upsert(load: FhirLoad, stored: dict[str, DataFrame], lineage: Da
             if column in rows.columns:
                 mapped = keys[table].select(F.col("load_key").alias(column), F.col("key").alias("_key"))
                 rows = rows.join(mapped, column, "left").withColumn(column, F.col("_key")).drop("_key")
-        replaced = keys[name].select(F.col("key").alias(f"{name}_id"))
-        kept = before.join(replaced, f"{name}_id", "left_anti")
+        # A resource that gives no row this time, such as a patient without a birth date, replaces none.
+        rows = st.stage(rows, f"incoming_{name}")
+        kept = before.join(rows.select(f"{name}_id"), f"{name}_id", "left_anti")
         out[name] = kept.unionByName(rows.select(*(F.col(c).cast(before.schema[c].dataType) if c in rows.columns else F.lit(None).cast(before.schema[c].dataType).alias(c) for c in before.columns)))
     written = [k.select(F.lit(t).alias("omop_table"), F.col("key").alias("surrogate_key"), "source_reference") for t, k in keys.items()]
     new = reduce(DataFrame.unionByName, written)
     out["lineage"] = known.join(new, ["omop_table", "source_reference"], "left_anti").select(new.columns).unionByName(new)
     return out
+
+
+def apply_export(load: FhirLoad, snapshots: Snapshots, initial: dict[str, DataFrame]) -> DataFrame:
+    """Upsert ``load`` into the current version, or ``initial`` before the first, and commit the result.
+
+    Returns ``omop_table``, ``before`` and ``after``, the rows of each table in both versions.
+    """
+    stored = snapshots.read() or dict(initial)
+    lineage = stored.pop("lineage", None)
+    before = {name: frame.count() for name, frame in stored.items()}
+    snapshots.commit(incremental_upsert(load, stored, lineage))
+    now = snapshots.read()
+    return load.spark.createDataFrame([(name, n, now[name].count()) for name, n in before.items()], "omop_table string, before long, after long")

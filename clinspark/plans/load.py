@@ -455,9 +455,11 @@ class FhirLoad:
             "pos", F.col("r.medicationCodeableConcept").alias("inline"), F.col("r.medicationReference.reference").alias("ref")
         )
         inline_ok = F.col("inline").isNotNull() & (F.regexp_replace("inline", r"\s", "") != "{}") & (F.col("inline") != "null")
-        res = self.resolved.select(F.col("reference").alias("ref"), "target_pos")
-        j = mr.join(res, "ref", "left")
-        targets = self.corpus.select(
+        res = self.resolved.select(F.col("reference").alias("ref"), "target_type", "target_pos")
+        j = self.stager.stage(mr.join(res, "ref", "left"), "medication_references")
+        # The corpus lies in folders by type; only those that references lead to are read.
+        types = [r[0] for r in j.select("target_type").dropna().distinct().collect()]
+        targets = self.corpus.where(F.col("resource_type").isin(types)).select(
             F.col("pos").alias("target_pos"), F.from_json("resource", "code string")["code"].alias("target_code")
         )
         j = j.join(targets, "target_pos", "left")

@@ -84,11 +84,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def read_table_if_present(spark: SparkSession, base_dir: str, name: str) -> DataFrame | None:
-    """The named table, or None when the folder has no such dataset (on any file system)."""
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet dataset at ``path``, or None when there is none (on any file system)."""
     try:
-        return spark.read.parquet(table_path(base_dir, name))
+        return spark.read.parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err.getCondition() or err):
             return None
         raise
+
+
+def read_table_if_present(spark: SparkSession, base_dir: str, name: str) -> DataFrame | None:
+    """The named table, or None when the folder has no such dataset."""
+    return read_if_present(spark, table_path(base_dir, name))

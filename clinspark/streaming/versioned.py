@@ -15,6 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from clinspark.session import read_if_present
+
 
 class DeltaLog:
     def __init__(self, spark: SparkSession, root: str, schema: str, merge: Callable[[DataFrame], DataFrame]):
@@ -27,10 +29,8 @@ class DeltaLog:
         delta.write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
 
     def deltas(self) -> DataFrame:
-        try:
-            return self.spark.read.parquet(self.root).drop("batch_id")
-        except Exception:  # nothing committed yet
-            return self.spark.createDataFrame([], self.schema)
+        committed = read_if_present(self.spark, self.root)
+        return self.spark.createDataFrame([], self.schema) if committed is None else committed.drop("batch_id")
 
     def current(self) -> DataFrame:
         return self.merge(self.deltas())

@@ -4,8 +4,9 @@ import json
 
 import pytest
 
-from clinspark.plans.incremental import incremental_upsert
+from clinspark.plans.incremental import apply_export, incremental_upsert
 from clinspark.plans.load import FhirLoad
+from clinspark.sources.snapshots import Snapshots
 
 HEADER = "source_system,source_code,source_display,source_concept_id,target_concept_id,target_concept_name,target_domain_id,target_vocabulary_id,target_standard_concept,resolution,resolved_at,resolver"
 LONG_ID = "x" * 49
@@ -56,3 +57,35 @@ def test_long_ids_with_equal_beginnings_stay_apart(spark, first):
     stored, lineage = first
     after = incremental_upsert(load_of(spark, [patient(LONG_ID + "2")]), stored, lineage)
     assert after["person"].count() == stored["person"].count() + 1
+
+
+def rows_of(tables):
+    return {name: sorted(map(str, frame.collect())) for name, frame in tables.items()}
+
+
+def test_the_same_export_again_changes_nothing(spark, first, scratch):
+    stored, _ = first
+    store, export = Snapshots(spark, f"{scratch}/cdm"), [patient("a"), visit("v9", "a", "2021-01-01")]
+    assert store.version == 0 and store.read() is None
+    grown = {r.omop_table: (r.before, r.after) for r in apply_export(load_of(spark, export), store, stored).collect()}
+    assert grown == {"person": (2, 2), "visit_occurrence": (3, 4), "measurement": (0, 0)}
+    once = rows_of(store.read())
+    again = apply_export(load_of(spark, export), store, stored).collect()
+    assert all(r.before == r.after for r in again) and store.version == 2
+    assert rows_of(store.read()) == once
+
+
+def test_a_patient_without_a_birth_date_keeps_the_stored_row(spark, first):
+    stored, lineage = first
+    after = incremental_upsert(load_of(spark, [{"resourceType": "Patient", "id": "a"}]), stored, lineage)
+    assert by_key(after["person"], "person_id") == by_key(stored["person"], "person_id")
+
+
+def test_a_broken_commit_leaves_the_version_before_it(spark, scratch):
+    store = Snapshots(spark, f"{scratch}/broken")
+    store.commit({"one": spark.range(3), "two": spark.range(4)})
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        store.commit({"one": spark.range(9), "two": spark.range(5).selectExpr("1 / id as id")})
+    assert store.version == 1 and {t: f.count() for t, f in store.read().items()} == {"one": 3, "two": 4}
+    store.commit({"one": store.read()["one"].limit(1)})
+    assert {t: f.count() for t, f in store.read().items()} == {"one": 1}
