@@ -118,19 +118,37 @@ def resolve_concepts(elements: DataFrame, keys: list[str], concept: str, map_row
         F.when(won, F.col("_w.vocabulary_id")).alias("vocabulary_id"),
         F.when(won, F.col("_win") + 1).otherwise(F.col("_n")).cast("int").alias("attempts"),
     )
-    # Later codings are not looked up once one has matched.
+    hints = [] if hint is None else [F.lit(hint).alias("hint")]
+    return resolved, _lookups_made(looked.where(is_attempt), keys, win_order).select(*keys, "attempt", *hints, "system", "code", "vocabulary_id", "mapped")
+
+
+def _lookups_made(looked: DataFrame, keys: list[str], win_order: Column) -> DataFrame:
+    """Lookups up to the first match of each element; later codings are not looked up."""
     first_match = F.min(win_order).over(Window.partitionBy(*keys))
-    made = looked.where(is_attempt).withColumn("_win", first_match).where(F.col("attempt") <= F.coalesce("_win", "attempt"))
-    attempts = made.select(
-        *keys,
-        "attempt",
-        *([] if hint is None else [F.lit(hint).alias("hint")]),
-        "system",
-        "code",
-        "vocabulary_id",
-        "mapped",
-    )
-    return resolved, attempts
+    return looked.withColumn("_win", first_match).where(F.col("attempt") <= F.coalesce("_win", "attempt"))
+
+
+def resolve_roles(rows: DataFrame, keys: list[str], roles: dict[str, tuple[str, Column]], map_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Resolve several coded values of each row with one pass over the concept map.
+
+    ``roles`` gives for each result column the domain hint and the candidate codings, which are
+    tried in order. Returns (resolved, attempts). Resolved has the ``keys`` and a struct for each
+    role with the first mapped coding, null if there is none; rows without codings are absent.
+    Attempts are those of ``resolve_concepts``.
+    """
+
+    def tagged(role: str, hint: str, codings: Column) -> Column:
+        label = [F.lit(role).alias("role"), F.lit(hint).alias("hint")]
+        each = F.transform(codings, lambda c, i: F.struct(*label, i.alias("attempt"), c["system"].alias("system"), c["code"].alias("code")))
+        return F.coalesce(each, F.array())
+
+    codings = F.concat(*(tagged(role, hint, c) for role, (hint, c) in roles.items()))
+    looked = concept_lookup(rows.select(*keys, F.inline(codings)), map_rows)
+    win_order = F.when(F.col("mapped"), F.col("attempt"))
+    found = F.struct("concept_id", "source_concept_id", "code", "domain_id")
+    resolved = looked.groupBy(*keys).agg(*(F.min_by(found, F.when(F.col("role") == role, win_order)).alias(role) for role in roles))
+    attempts = _lookups_made(looked, [*keys, "role"], win_order)
+    return resolved, attempts.select(*keys, "attempt", "hint", "system", "code", "vocabulary_id", "mapped")
 
 
 def code_system_recover(map_rows: DataFrame) -> DataFrame:

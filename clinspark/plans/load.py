@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as _dt
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinspark import constants as K
@@ -65,6 +65,37 @@ def _date(ts):
     return ts.cast("date")
 
 
+def _has_quantity(q: Column) -> Column:
+    return q["value"].isNotNull() | q["unit"].isNotNull() | q["system"].isNotNull() | q["code"].isNotNull()
+
+
+def _categories(category: Column) -> Column:
+    """Codes and texts of a resource's categories, without empty ones."""
+    none = F.array().cast("array<string>")
+    of_each = F.transform(object_or_list(category, CONCEPT), lambda c: F.concat(F.coalesce(F.transform(c["coding"], lambda x: x["code"]), none), F.array(c["text"])))
+    return F.filter(F.coalesce(F.flatten(of_each), none), lambda v: F.coalesce(v, F.lit("")) != "")
+
+
+def _observation_route(domain: Column, categories: Column, number: Column) -> Column:
+    """Target table ``t`` and basis ``b``: the concept's domain, else the category, else the value."""
+
+    def to(table: str, basis: str) -> Column:
+        return F.struct(F.lit(table).alias("t"), F.lit(basis).alias("b"))
+
+    def any_of(names) -> Column:
+        return F.arrays_overlap(categories, F.array(*map(F.lit, names)))
+
+    return (
+        F.when(domain.isin(K.MEASUREMENT_DOMAINS), to("measurement", "concept_domain"))
+        .when(domain.isin(K.OBSERVATION_DOMAINS), to("observation", "concept_domain"))
+        .when(domain.isin(K.OTHER_DOMAINS), to("observation", "concept_domain_other"))
+        .when(any_of(K.MEASUREMENT_CATEGORIES), to("measurement", "fhir_category"))
+        .when(any_of(K.OBSERVATION_CATEGORIES), to("observation", "fhir_category"))
+        .when(number.isNotNull(), to("measurement", "numeric_value_fallback"))
+        .otherwise(to("observation", "default_fallback"))
+    )
+
+
 def _number_text(v):
     """A JSON number's text as Python would print the parsed float or int (exponents expanded)."""
     as_decimal = v.try_cast("double").cast("decimal(38,10)").cast("string")
@@ -494,7 +525,7 @@ class FhirLoad:
     @cached_property
     def observation_rows(self) -> DataFrame:
         """One row per Observation, or per component of a component-only Observation."""
-        obs = self.events["Observation"].withColumn("_m", top_level_map(F.col("resource")))
+        obs = self.events["Observation"].withColumns({"_m": top_level_map(F.col("resource")), "categories": _categories(F.col("r.category"))})
         comps = F.col("r.component")
         split = (F.size(F.coalesce(comps, F.array())) > 0) & ~has_own_value(F.col("_m"))
         whole = obs.where(~split).select(
@@ -504,12 +535,13 @@ class FhirLoad:
             F.lit(None).cast("int").alias("component_index"),
             F.try_element_at(F.col("_m"), F.lit("code")).alias("code_json"),
             value_element_json(F.col("_m")).alias("value_json"),
+            "categories",
             F.struct(
                 F.col("r.code").alias("code"),
                 *[F.col("r")[k].alias(k) for k in ("valueQuantity", "valueCodeableConcept", "valueString", "valueBoolean", "valueInteger", "referenceRange")],
             ).alias("node"),
         )
-        parts = obs.where(split).select("pos", "id", F.posexplode(comps).alias("i", "ctext"))
+        parts = obs.where(split).select("pos", "id", "categories", F.posexplode(comps).alias("i", "ctext"))
         parts = parts.withColumn("_cm", top_level_map(F.col("ctext"))).withColumn("c", F.from_json("ctext", COMPONENT_CODE))
         comp_rows = parts.select(
             "pos",
@@ -518,6 +550,7 @@ class FhirLoad:
             F.col("i").cast("int").alias("component_index"),
             F.try_element_at(F.col("_cm"), F.lit("code")).alias("code_json"),
             value_element_json(F.col("_cm")).alias("value_json"),
+            "categories",
             F.struct(
                 F.col("c.code").alias("code"),
                 *[F.col("c")[k].alias(k) for k in ("valueQuantity", "valueCodeableConcept", "valueString", "valueBoolean", "valueInteger", "referenceRange")],
@@ -526,88 +559,50 @@ class FhirLoad:
         return self.stager.stage(whole.unionByName(comp_rows), "observation_rows")
 
     @cached_property
-    def observation_categories(self) -> DataFrame:
-        cats = object_or_list(F.col("r.category"), CONCEPT)
-        values = F.flatten(
-            F.transform(
-                F.coalesce(cats, F.array().cast(f"array<{CONCEPT}>")),
-                lambda c: F.concat(
-                    F.coalesce(F.transform(c["coding"], lambda x: x["code"]), F.array().cast("array<string>")),
-                    F.array(c["text"]),
-                ),
-            )
-        )
-        clean = F.filter(values, lambda v: F.coalesce(v, F.lit("")) != "")
-        return self.events["Observation"].select("pos", clean.alias("categories"))
+    def _observation_codings(self) -> tuple[DataFrame, DataFrame]:
+        """Code, unit and coded value of each exploded row, resolved in one pass; and the lookups made."""
+        q = F.col("node.valueQuantity")
+        unit = F.struct(F.coalesce(q["system"], F.lit(K.SYSTEM_UCUM)).alias("system"), q["code"].alias("code"))
+        roles = {
+            "code": ("Measurement/Observation", T.candidate_codings(F.col("node.code.coding"))),
+            "unit": ("Unit", F.when(_has_quantity(q), F.array(unit))),
+            "value": ("Meas Value", T.candidate_codings(F.col("node.valueCodeableConcept.coding"))),
+        }
+        return T.resolve_roles(self.observation_rows, ["pos", "source_key"], roles, self.concept_map)
 
     @cached_property
-    def _observation_resolution(self):
-        rows = self.observation_rows.select("pos", "source_key", F.col("node.code").alias("cc"))
-        resolved, attempts = T.resolve_concepts(rows, ["pos", "source_key"], "cc", self.concept_map, "Measurement/Observation")
-        return self.stager.stage(resolved, "observation_concepts"), attempts
+    def observation_resolved(self) -> DataFrame:
+        """Each exploded row with its concepts, target table and the basis of that choice."""
+        coded = self._observation_codings[0].select("pos", "source_key", *(F.col(c).alias(f"_{c}") for c in ("code", "unit", "value")))
+        vcc = F.col("node.valueCodeableConcept")
+        rows = self.observation_rows.join(coded, ["pos", "source_key"], "left").withColumns(
+            {
+                "concept_id": F.coalesce("_code.concept_id", F.lit(0)),
+                "source_concept_id": F.coalesce("_code.source_concept_id", F.lit(0)),
+                "concept_code": F.when(F.col("_code").isNotNull(), F.col("_code.code")).otherwise(F.get("node.code.coding", 0)["code"]),
+                "unit_concept_id": F.when(_has_quantity(F.col("node.valueQuantity")), F.coalesce("_unit.concept_id", F.lit(0))),
+                "value_as_concept_id": F.when(vcc["coding"].isNotNull() | vcc["text"].isNotNull(), F.coalesce("_value.concept_id", F.lit(0))),
+            }
+        )
+        route = _observation_route(F.col("_code.domain_id"), F.col("categories"), F.col("node.valueQuantity.value"))
+        routed = rows.withColumns({"target_table": route["t"], "basis": route["b"]})
+        return routed.drop("_code", "_unit", "_value", "categories")
 
-    @cached_property
+    @property
     def observation_routes(self) -> DataFrame:
         """Each exploded observation row routed to measurement or observation, with the basis."""
-        concepts = self._observation_resolution[0]
-        rows = self.observation_rows.select("pos", "source_key", F.col("node.valueQuantity.value").alias("qv"))
-        j = rows.join(concepts.select("pos", "source_key", "concept_id", "domain_id"), ["pos", "source_key"], "left").join(
-            self.observation_categories, "pos", "left"
-        )
-        mapped = F.coalesce(F.col("concept_id"), F.lit(0)) != 0
-        dom = F.col("domain_id")
-        cats = F.coalesce(F.col("categories"), F.array().cast("array<string>"))
-        meas_cat = F.arrays_overlap(cats, F.array(*[F.lit(x) for x in K.MEASUREMENT_CATEGORIES]))
-        obs_cat = F.arrays_overlap(cats, F.array(*[F.lit(x) for x in K.OBSERVATION_CATEGORIES]))
-        route = (
-            F.when(mapped & dom.isin(K.MEASUREMENT_DOMAINS), F.struct(F.lit("measurement").alias("t"), F.lit("concept_domain").alias("b")))
-            .when(mapped & dom.isin(K.OBSERVATION_DOMAINS), F.struct(F.lit("observation").alias("t"), F.lit("concept_domain").alias("b")))
-            .when(mapped & dom.isin(K.OTHER_DOMAINS), F.struct(F.lit("observation").alias("t"), F.lit("concept_domain_other").alias("b")))
-            .when(F.coalesce(meas_cat, F.lit(False)), F.struct(F.lit("measurement").alias("t"), F.lit("fhir_category").alias("b")))
-            .when(F.coalesce(obs_cat, F.lit(False)), F.struct(F.lit("observation").alias("t"), F.lit("fhir_category").alias("b")))
-            .when(F.col("qv").isNotNull(), F.struct(F.lit("measurement").alias("t"), F.lit("numeric_value_fallback").alias("b")))
-            .otherwise(F.struct(F.lit("observation").alias("t"), F.lit("default_fallback").alias("b")))
-        )
-        return j.select("pos", "source_key", route["t"].alias("target_table"), route["b"].alias("basis"))
+        return self.observation_resolved.select("pos", "source_key", "target_table", "basis")
 
     @cached_property
     def observation_kept(self) -> DataFrame:
         """Routed rows of kept Observations with node, time, links, concepts (staged)."""
         ke = self.kept_events.where(F.col("resource_type") == "Observation").select("pos", "person_id", "start")
-        rows = self.observation_rows.join(ke, "pos")
-        rows = rows.join(self.observation_routes, ["pos", "source_key"])
-        concepts = self._observation_resolution[0].select(
-            "pos", "source_key", "concept_id", "source_concept_id", F.col("source_code").alias("concept_code")
-        )
-        rows = rows.join(concepts, ["pos", "source_key"], "left")
-        rows = rows.join(self.links.select("pos", "visit_occurrence_id", "provider_id"), "pos", "left")
-        return self.stager.stage(rows, "observation_kept")
-
-    @cached_property
-    def _observation_values(self):
-        """Unit and value concepts of kept observation rows, with their lookups for coverage."""
-        k = self.observation_kept
-        q = F.col("node.valueQuantity")
-        has_q = q.isNotNull() & (q["value"].isNotNull() | q["unit"].isNotNull() | q["system"].isNotNull() | q["code"].isNotNull())
-        units = k.where(has_q).select(
-            "pos", "source_key", F.coalesce(q["system"], F.lit(K.SYSTEM_UCUM)).alias("system"), q["code"].alias("code")
-        )
-        unit_l = T.concept_lookup(units, self.concept_map)
-        unit_attempts = unit_l.select(
-            "pos", "source_key", F.lit(0).alias("attempt"), F.lit("Unit").alias("hint"), "system", "code", "vocabulary_id", "mapped"
-        )
-        units_out = unit_l.select("pos", "source_key", F.col("concept_id").alias("unit_concept_id"))
-        vcc = F.col("node.valueCodeableConcept")
-        vals = k.where(vcc.isNotNull() & (vcc["coding"].isNotNull() | vcc["text"].isNotNull())).select("pos", "source_key", vcc.alias("cc"))
-        val_res, val_attempts = T.resolve_concepts(vals, ["pos", "source_key"], "cc", self.concept_map, "Meas Value")
-        vals_out = val_res.select("pos", "source_key", F.col("concept_id").alias("value_as_concept_id"))
-        return units_out, vals_out, unit_attempts.unionByName(val_attempts)
+        # The narrow sides meet first, so the wide rows are joined once.
+        kept = ke.join(self.links.select("pos", "visit_occurrence_id", "provider_id"), "pos", "left")
+        return self.stager.stage(self.observation_resolved.join(kept, "pos"), "observation_kept")
 
     def _observation_common(self) -> DataFrame:
-        units, vals, _ = self._observation_values
-        k = self.observation_kept.join(units, ["pos", "source_key"], "left").join(vals, ["pos", "source_key"], "left")
         q = F.col("node.valueQuantity")
-        has_q = q.isNotNull() & (q["value"].isNotNull() | q["unit"].isNotNull() | q["system"].isNotNull() | q["code"].isNotNull())
         qv = q["value"]
         vcodes = F.filter(F.col("node.valueCodeableConcept.coding"), lambda c: F.coalesce(c["code"], F.lit("")) != "")
         value_source = F.coalesce(
@@ -616,18 +611,13 @@ class FhirLoad:
             cut(F.get(vcodes, 0)["code"], 50),
             F.lower(F.col("node.valueBoolean")),
         )
-        return k.select(
+        return self.observation_kept.select(
             "*",
             qv.try_cast("double").alias("_value_number"),
-            F.when(has_q, cut(F.coalesce(F.nullif(q["code"], F.lit("")), q["unit"]), 50)).alias("_unit_source"),
-            F.when(has_q, F.col("unit_concept_id")).alias("_unit_concept"),
+            F.when(_has_quantity(q), cut(F.coalesce(F.nullif(q["code"], F.lit("")), q["unit"]), 50)).alias("_unit_source"),
             value_source.alias("_value_source"),
         )
 
-    @cached_property
-    def measurement_keys_frame(self) -> DataFrame:
-        return self.observation_kept
-
     @cached_property
     def event_keys(self) -> DataFrame:
         """Keys of kept events other than visits: conditions, procedures, drugs, observations."""
@@ -811,7 +801,7 @@ class FhirLoad:
             F.lit(K.TYPE_EHR).cast("int").alias("measurement_type_concept_id"),
             F.col("_value_number").alias("value_as_number"),
             F.col("value_as_concept_id").cast("int"),
-            F.col("_unit_concept").cast("int").alias("unit_concept_id"),
+            F.col("unit_concept_id").cast("int"),
             rr["low"]["value"].try_cast("double").alias("range_low"),
             rr["high"]["value"].try_cast("double").alias("range_high"),
             F.col("provider_id").cast("long"),
@@ -839,7 +829,7 @@ class FhirLoad:
             F.col("_value_number").alias("value_as_number"),
             cut(vs, 60).alias("value_as_string"),
             F.col("value_as_concept_id").cast("int"),
-            F.col("_unit_concept").cast("int").alias("unit_concept_id"),
+            F.col("unit_concept_id").cast("int"),
             F.col("provider_id").cast("long"),
             F.col("visit_occurrence_id").cast("long"),
             cut(F.col("concept_code"), 50).alias("observation_source_value"),
@@ -955,11 +945,9 @@ class FhirLoad:
         """Every terminology lookup of the load: (hint, system, code, vocabulary_id, mapped)."""
         _ = self.coded_elements
         coded = self._coded_attempts.select("hint", "system", "code", "vocabulary_id", "mapped")
-        obs = self._observation_resolution[1]
         kept = self.observation_kept.select("pos", "source_key")
-        obs = obs.join(kept, ["pos", "source_key"], "semi").select("hint", "system", "code", "vocabulary_id", "mapped")
-        vals = self._observation_values[2].select("hint", "system", "code", "vocabulary_id", "mapped")
-        return coded.unionByName(obs).unionByName(vals)
+        obs = self._observation_codings[1].join(kept, ["pos", "source_key"], "semi").select("hint", "system", "code", "vocabulary_id", "mapped")
+        return coded.unionByName(obs)
 
     @cached_property
     def warnings(self) -> DataFrame:

@@ -46,9 +46,7 @@ def _resources(batch: DataFrame):
     messages, _ = scan_messages(batch)
     triaged = A.triage(A.message_facts(messages))
     order = F.struct(F.col("received_at"), F.col("file_path"), F.col("msg_pos"))
-    pres, eres = A.adt_resources(triaged, order)
-    recv = messages.select(F.struct("received_at", "file_path", "msg_pos").alias("ord"), "received_at")
-    return pres.join(recv, "ord"), eres.join(recv, "ord")
+    return A.adt_resources(triaged, order)
 
 
 def adt_feed_stream(
