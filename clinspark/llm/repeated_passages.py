@@ -167,7 +167,7 @@ def repeated_strings(documents: DataFrame, width: int, stager: Stager) -> DataFr
         shared.groupBy("anchor", "run").agg(F.count("*").alias("copies"), F.min(F.struct("id", "start", "n")).alias("one")),
         "distinct_runs",
     )
-    whole = shared.join(distinct.where("copies > 1").select("anchor", "run"), ["anchor", "run"]).select("id", "start", "n")
+    whole = shared.join(distinct.where("copies > 1"), ["anchor", "run"], "semi").select("id", "start", "n")
     variants = stager.stage(distinct.groupBy("anchor").agg(F.count("*").alias("variants")).where("variants > 1"), "variants")
     open_runs = distinct.join(variants, "anchor").groupBy("one.id").agg(F.collect_list(F.struct("one.start", "one.n", "anchor", "variants")).alias("runs"))
     snippets = stager.stage(_snippets(documents.join(open_runs, "id"), width, kind), "open_runs")
