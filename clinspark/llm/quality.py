@@ -130,10 +130,12 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = 6_000, id_colum
 
     ``labels`` has the id and ``quality`` (1 good, 0 bad) and may hold only judgements that the model
     is allowed to learn from. The good ones are the trusted positives; their share among all
-    judgements is the class prior. None if nothing good is labelled.
+    judgements, not only the sampled ones, is the class prior. None if nothing good is sampled.
     """
     order = F.xxhash64(id_column)
-    judged = labels.where(F.col("quality").isNotNull()).groupBy(id_column).agg(F.min("quality").alias("quality")).orderBy(order, id_column).limit(sample)
+    judgements = labels.where(F.col("quality").isNotNull()).groupBy(id_column).agg(F.min("quality").alias("quality"))
+    prior = judgements.agg(F.avg((F.col("quality") == 1).cast("double"))).first()[0]
+    judged = judgements.orderBy(order, id_column).limit(sample)
     mixed = documents.select(id_column).orderBy(order, id_column).limit(sample).withColumn("mixed", F.lit(True))
     chosen = judged.join(mixed, id_column, "full")
     rows = text_features(documents.select(id_column, "text").join(F.broadcast(chosen), id_column), [id_column, "quality", "mixed"]).toPandas()
@@ -142,7 +144,6 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = 6_000, id_colum
     rows = rows.sort_values([id_column])
     x = np.stack(rows.pop("x")).astype(float)
     good, known, unlabelled = (rows["quality"] == 1).to_numpy(), rows["quality"].notna().to_numpy(), rows["mixed"].notna().to_numpy()
-    prior = good.sum() / known.sum()
     model = fit_positive_unlabelled(x[good], x[unlabelled] if unlabelled.any() else x, min(prior, 0.99))
     return calibrate(model, x[known], good[known])
 
