@@ -20,7 +20,7 @@ from clinspark.llm.labelled_pages import MAIN, labelled_pages
 
 # Elements without content, whose content is never text, and that begin a new block.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN = frozenset("head script style template noscript svg iframe object select textarea button".split())
+HIDDEN = frozenset("head script style template svg iframe object select textarea button".split())
 BLOCKS = frozenset(
     "html body address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header hgroup hr li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
@@ -199,7 +199,8 @@ class MainTextModel:
             return ""
         page = Page(html)
         page.features()
-        chance = self.marginals(page)
+        # Text without any element around it is all there is to the page.
+        chance = self.marginals(page) if len(page.parent) > 1 else [1.0]
         blocks = (SPACE.sub(" ", "".join(data)).strip() for node, data in page.blocks if data and chance[node] >= 0.5)
         return "\n\n".join(b for b in blocks if b)
 

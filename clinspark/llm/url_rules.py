@@ -49,17 +49,31 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.filter(words, lambda w: w.rlike(r"\p{L}")))
 
 
+def companions(baskets: DataFrame, least: float) -> list[str]:
+    """Words that occur in exactly the same URLs as another, smaller word, and in ``least`` or more.
+
+    n words that always come together would make 2**n frequent combinations, which all say the same.
+    At most the words of a URL divided by the least share of URLs are frequent, so the list is short.
+    """
+    url = F.xxhash64(F.array_sort("tokens")).cast("decimal(20,0)")
+    places = baskets.select(F.explode("tokens").alias("word"), url.alias("url")).groupBy("word").agg(F.count("*").alias("n"), F.sum("url").alias("urls"))
+    together = places.where(F.col("n") >= least).groupBy("n", "urls").agg(F.array_sort(F.collect_list("word")).alias("words")).where(F.size("words") > 1)
+    return [word for row in together.collect() for word in row.words[1:]]
+
+
 def mine_rules(labelled: DataFrame, min_support: float = 0.001, min_confidence: float = 0.9) -> list[tuple[str, ...]]:
     """Token combinations that mean ``block``, from ``tokens`` and the boolean ``bad``.
 
     Support is the share of labelled URLs with both the tokens and the label, so at most
-    1 / ``min_support`` combinations of each URL shape can be frequent. A combination is dropped when
-    a part of it is a rule too.
+    1 / ``min_support`` combinations of each URL shape can be frequent. Of words that always come
+    together one stands for all. A combination is dropped when a part of it is a rule too.
     """
-    items = F.when(F.col("bad"), F.array_append("tokens", F.lit(LABEL))).otherwise(F.col("tokens"))
-    baskets = labelled.where(F.size("tokens") > 0).select(items.alias("items"))
     if not labelled.where("bad").take(1):
         return []
+    filled = labelled.where(F.size("tokens") > 0)
+    spare = companions(filled, min_support * filled.count())
+    tokens = F.filter("tokens", lambda word: ~word.isin(spare)) if spare else F.col("tokens")
+    baskets = filled.select(F.when(F.col("bad"), F.array_append(tokens, F.lit(LABEL))).otherwise(tokens).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
     rules = model.associationRules.where(F.col("consequent")[0] == LABEL).select("antecedent").collect()
     kept: list[frozenset[str]] = []

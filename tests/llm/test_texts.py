@@ -1,5 +1,6 @@
 """Corpus operators that judge each text by itself, against plain Python. All texts are made up."""
 
+import itertools
 import os
 import pickle
 import random
@@ -195,3 +196,31 @@ def test_mined_rules_block_hosts_alike(spark):
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     found = {r.page_id: r.verdict for r in url_rules.judge_urls(pages, {}).collect()}
     assert all(found[i] == ("block" if i < 30 else "allow") for i in range(90))
+
+
+def test_mined_rules_equal_an_enumeration_of_word_sets(spark):
+    rng = random.Random(8)
+    shared = [f"s{i:02}" for i in range(30)]
+    urls = []
+    for _ in range(300):
+        words = rng.sample("abcdef", rng.randint(0, 4))
+        urls.append(([*words, *(shared if "a" in words else [])], {"a", "b"} <= set(words) or "f" in words and rng.random() < 0.95))
+    urls += [([], True), ([], False)]
+    least, sure = 0.02 * sum(bool(w) for w, _ in urls), 0.9
+
+    def holds(words):
+        labels = [bad for own, bad in urls if own and words <= set(own)]
+        return sum(labels) >= least and sum(labels) >= sure * len(labels)
+
+    sets = [set(c) for n in range(1, 5) for c in itertools.combinations("abcdef", n)]
+    ruled = [s for s in sets if holds(s)]
+    rules = url_rules.mine_rules(spark.createDataFrame(urls, "tokens array<string>, bad boolean"), 0.02, sure)
+    assert sorted(rules) == sorted(tuple(sorted(s)) for s in ruled if not any(r < s for r in ruled))
+
+
+def test_text_outside_elements_and_without_scripts_is_kept(spark):
+    story = "The river rose by two metres over night, and the old bridge was closed. " * 3
+    pages = ["Only a line & no element", f"<html><body><nav><a href='/'>Home</a></nav><article><p>{story}</p><noscript><p>{story}</p></noscript></article></body></html>", "", None]
+    rows = spark.createDataFrame([(i, None, p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in html_text.extract_main_text(rows).collect()}
+    assert found == {0: pages[0], 1: f"{story.strip()}\n\n{story.strip()}", 2: "", 3: ""}
