@@ -35,9 +35,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages out that occur in other places too."""
-    left = repeated_passages.remove_repeated_passages(docs).where("n_removed > 0").select("doc_id", F.col("kept").alias("_kept")).dropDuplicates(["doc_id"])
-    cut = docs.join(left, "doc_id", "left").withColumn("text", F.coalesce("_kept", "text")).withColumn("n_chars", F.length("text").cast("long"))
-    return cut.select(docs.columns)
+    found = repeated_passages.remove_repeated_passages(docs).where("n_removed > 0").dropDuplicates(["doc_id"])
+    cut = _whole_rows(docs).join(found, F.col("document.doc_id") == found["doc_id"], "left")
+    text = F.coalesce("kept", "document.text")
+    new = {"text": text, "n_chars": F.length(text).cast("long")}
+    return cut.select(*(new.get(c, F.col("document")[c]).alias(c) for c in docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
