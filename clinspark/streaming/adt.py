@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clinspark.operators import adt as A
 from clinspark.sources.hl7 import scan_messages
-from clinspark.streaming.versioned import DeltaLog, run_available
+from clinspark.streaming.versioned import FILES_PER_BATCH, DeltaLog, run_available
 
 
 def _delta(frame: DataFrame, col: str, elements: list[str], period: bool) -> DataFrame:
@@ -50,7 +50,7 @@ def _resources(batch: DataFrame):
 
 
 def adt_feed_stream(
-    spark: SparkSession, source_dir: str, glob: str, store: str, checkpoint: str, max_files: int = 1
+    spark: SparkSession, source_dir: str, glob: str, store: str, checkpoint: str, max_files: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Run the feed stream over every available file; return merged resources.
 

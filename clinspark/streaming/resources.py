@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinspark.sources.fhir import scan_ndjson
-from clinspark.streaming.versioned import DeltaLog, run_available
+from clinspark.streaming.versioned import FILES_PER_BATCH, DeltaLog, run_available
 
 NDJSON_SCHEMA = "source_file string, line_no long, line string"
 DELTA_SCHEMA = (
@@ -32,7 +32,7 @@ def current_table(merged: DataFrame) -> DataFrame:
 
 
 def resource_upsert(
-    spark: SparkSession, source_dir: str, glob: str, store: str, checkpoint: str, max_files: int = 1
+    spark: SparkSession, source_dir: str, glob: str, store: str, checkpoint: str, max_files: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Run the upsert stream over every available file and return the current table."""
     log = DeltaLog(spark, f"{store}/deltas", DELTA_SCHEMA, _merge)

@@ -36,6 +36,11 @@ class DeltaLog:
         return self.merge(self.deltas())
 
 
+# Each micro-batch costs a few jobs of its own, and a file is often read by one task; so a backlog of
+# files is taken together.
+FILES_PER_BATCH = 1000
+
+
 def run_available(
     spark: SparkSession,
     source_dir: str,
@@ -43,7 +48,7 @@ def run_available(
     schema: StructType | str,
     checkpoint: str,
     apply: Callable[[DataFrame, int], None],
-    max_files: int = 1,
+    max_files: int = FILES_PER_BATCH,
 ) -> None:
     """Process every file available under ``source_dir`` matching ``glob``, then stop.
 

@@ -7,6 +7,7 @@ from clinspark.jobs import streams as sj
 from clinspark.jobs.context import table
 from clinspark.plans.adt import AdtFeed
 from clinspark.session import Stager
+from clinspark.streaming.resources import resource_upsert
 
 
 def _rows(frame):
@@ -43,3 +44,12 @@ def test_resource_upsert_keeps_newest_version(spark, data_root):
     }
     assert len(expected) > 0
     assert got == expected
+
+
+def test_a_backlog_of_files_is_one_batch(spark, scratch):
+    rows = [("a.ndjson", n, '{"resourceType":"Patient","id":"%d"}' % (n % 2)) for n in range(4)]
+    lines = spark.createDataFrame(rows, "source_file string, line_no long, line string")
+    lines.repartition(4, "line_no").write.option("maxRecordsPerFile", 1).parquet(f"{scratch}/in")
+    current = resource_upsert(spark, f"{scratch}/in", "*.parquet", f"{scratch}/store", f"{scratch}/checkpoint")
+    assert sorted((r.id, r.line_no, r.versions) for r in current.collect()) == [("0", 2, 2), ("1", 3, 2)]
+    assert os.listdir(f"{scratch}/store/deltas") == ["batch_id=0"]
