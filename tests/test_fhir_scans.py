@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from clinspark.jobs import fhir as fj
+from clinspark.sources.fhir import scan_ndjson
 
 WS = " \t\n\x0b\f\r"
 
@@ -77,3 +78,10 @@ def test_bundle_scan_matches_plain_parse(spark, data_root, folder):
         for r in fj.fhir_bundle_scan(spark, base).collect()
     ]
     assert sorted(got, key=repr) == sorted(_bundles(base), key=repr)
+
+
+def test_each_text_is_parsed_once(spark, capsys):
+    lines = spark.createDataFrame([], "source_file string, line_no long, line string")
+    for frame in scan_ndjson(lines):
+        frame.explain()
+        assert capsys.readouterr().out.count("from_json(") == 1
