@@ -9,6 +9,7 @@ import pytest
 from clinspark.jobs import export, flows, terminology
 from clinspark.jobs.context import fhir_load, stager_for, table
 from clinspark.operators import terminology as T
+from clinspark.operators.export import patient_bundles
 from clinspark.plans.pooling import KEY_COLUMNS
 
 
@@ -37,6 +38,18 @@ def test_every_person_has_one_bundle_of_their_resources(spark, folder):
         assert all(e["request"]["url"] == f"{e['resource']['resourceType']}/{e['resource']['id']}" for e in entries)
 
 
+def test_bundles_of_any_size_hold_each_entry_once(spark):
+    # Made-up entries: one person has more of them than a worker is given at once, others have one.
+    rows = spark.range(30_000).selectExpr(
+        "if(id % 10 = 0, 'p' || id, 'large') as patient_id", "if(id % 10 = 0 or id = 1, 0, 1) as place", """'{"é":' || id || '}' as entry"""
+    )
+    found = {r.patient_id: r for r in patient_bundles(rows).collect()}
+    numbers = {name: [e["é"] for e in json.loads(r.bundle)["entry"]] for name, r in found.items()}
+    assert all(found[name].entries == len(of) for name, of in numbers.items())
+    assert numbers["large"][0] == 1 and sorted(numbers.pop("large")) == [i for i in range(30_000) if i % 10]
+    assert numbers == {f"p{i}": [i] for i in range(0, 30_000, 10)}
+
+
 def test_restored_ids_are_those_of_the_exports(spark, folder):
     rows = export.lineage_restore(spark, folder).collect()
     for cdm, exporter in (("load", export.load_exporter(spark, folder)), ("extract", export.extract_exporter(spark, folder))):
