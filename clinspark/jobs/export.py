@@ -31,6 +31,12 @@ def load_exporter(spark: SparkSession, base_dir: str) -> Exporter:
     return L.exporter
 
 
+def clinical_exporter(spark: SparkSession, base_dir: str, name: str) -> Exporter:
+    """Exporter over the load's conditions, procedures or drugs alone; Observations aren't mapped for it."""
+    L = fhir_load(spark, base_dir)
+    return Exporter({name: L.table(name)}, L.concept_map, L.clinical_lineage)
+
+
 def lineage_restore(spark: SparkSession, base_dir: str) -> DataFrame:
     """FHIR ids and identifiers of all exported rows: of the load, by its lineage, and of the stored extract."""
     load = load_exporter(spark, base_dir).restored_ids().select(F.lit("load").alias("cdm"), "*")
@@ -64,7 +70,7 @@ def export_observation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def export_condition(spark: SparkSession, base_dir: str) -> DataFrame:
-    return load_exporter(spark, base_dir).conditions().select(
+    return clinical_exporter(spark, base_dir, "condition_occurrence").conditions().select(
         "id", "subject", "encounter", "code", "onset", "abatement", "clinical_status", "resource"
     )
 
