@@ -76,7 +76,7 @@ def export_condition(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def export_procedure(spark: SparkSession, base_dir: str) -> DataFrame:
-    return load_exporter(spark, base_dir).procedures().select("id", "subject", "encounter", "code", "status", "start", "end", "resource")
+    return clinical_exporter(spark, base_dir, "procedure_occurrence").procedures().select("id", "subject", "encounter", "code", "status", "start", "end", "resource")
 
 
 def export_immunization(spark: SparkSession, base_dir: str) -> DataFrame:
