@@ -80,7 +80,7 @@ def export_procedure(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def export_immunization(spark: SparkSession, base_dir: str) -> DataFrame:
-    return load_exporter(spark, base_dir).immunizations().select("id", "patient", "encounter", "vaccine_code", "occurrence", "resource")
+    return clinical_exporter(spark, base_dir, "drug_exposure").immunizations().select("id", "patient", "encounter", "vaccine_code", "occurrence", "resource")
 
 
 def export_medication_request(spark: SparkSession, base_dir: str) -> DataFrame:
