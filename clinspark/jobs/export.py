@@ -84,7 +84,7 @@ def export_immunization(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def export_medication_request(spark: SparkSession, base_dir: str) -> DataFrame:
-    return load_exporter(spark, base_dir).medication_requests().select(
+    return clinical_exporter(spark, base_dir, "drug_exposure").medication_requests().select(
         "id", "subject", "encounter", "medication_code", "authored_on", "dosage_text", "quantity", "refills", "supply_days", "resource"
     )
 

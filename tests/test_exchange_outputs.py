@@ -50,6 +50,13 @@ def test_bundles_of_any_size_hold_each_entry_once(spark):
     assert numbers == {f"p{i}": [i] for i in range(0, 30_000, 10)}
 
 
+def test_clinical_exports_equal_those_of_the_whole_load(spark, folder):
+    whole = export.load_exporter(spark, folder)
+    jobs = {"conditions": export.export_condition, "procedures": export.export_procedure, "immunizations": export.export_immunization, "medication_requests": export.export_medication_request}
+    for name, job in jobs.items():
+        assert Counter(job(spark, folder).select("id", "resource").collect()) == Counter(getattr(whole, name)().select("id", "resource").collect())
+
+
 def test_restored_ids_are_those_of_the_exports(spark, folder):
     rows = export.lineage_restore(spark, folder).collect()
     for cdm, exporter in (("load", export.load_exporter(spark, folder)), ("extract", export.extract_exporter(spark, folder))):
