@@ -6,6 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from clinspark.operators.keys import dense_number, mint_keys
+from clinspark.sources import fhir
 
 
 def test_dense_number_matches_row_number(spark):
@@ -46,3 +47,12 @@ def test_no_window_spans_all_rows(spark, capsys):
     numbered.explain()
     assert "Window" not in capsys.readouterr().out
     assert numbered.where("path = 'f0999'").first()["pos"] == 1000
+
+
+def test_a_large_corpus_is_sorted_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(fhir, "_SORTED_BYTES", 1000)
+    text = F.concat(F.lit('{"resourceType":"Basic","note":"'), F.repeat(F.lit("x"), 100), F.lit('"}'))
+    rows = spark.range(400).select(F.lit("feed").alias("path"), F.col("id").alias("sub_pos"), F.lit("Basic").alias("resource_type"), text.alias("resource"))
+    corpus = fhir.number_corpus(rows)
+    assert corpus.select(F.input_file_name()).distinct().count() > 40
+    assert corpus.where("pos != sub_pos + 1").count() == 0
