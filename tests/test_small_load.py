@@ -1,11 +1,13 @@
 """Whole loads of small feeds, one rule of the load a case. All people, codes and ids are made up."""
 
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from clinspark.functions.fhirjson import json_elements
+from clinspark.jobs.terminology import harvest_codings
 from clinspark.operators import reconcile as R
 from clinspark.operators.export import Exporter
 from clinspark.operators.references import reference_index, reference_resolve
@@ -117,3 +119,19 @@ def test_elements_are_found_at_any_depth(spark):
     texts = [json.dumps({"code": {"coding": [coding]}, "coding": {"code": "alone"}, "note": "coding"}), json.dumps(deep), "{}", "no JSON", None]
     rows = spark.createDataFrame([(t,) for t in texts], "resource string").select(F.explode(json_elements("resource", "coding")).alias("c"))
     assert sorted(str(r[0]) for r in rows.select(F.try_variant_get("c", "$.code", "string")).collect()) == ["None", "alone", "deep", "nested", "top"]
+
+
+def texts_parsed(frame):
+    """How often the plan parses a resource's own text."""
+    plan = frame._jdf.queryExecution().optimizedPlan().toString()
+    return len(re.findall(r"from_json\((?:(?!from_json\().)*?, resource#", plan))
+
+
+def test_a_resource_is_parsed_once_for_all_its_compared_fields(load):
+    exported = load.corpus.select("resource_type", "resource", F.col("pos").alias("row"))
+    assert texts_parsed(R._exported_values(exported)) == len(R.COMPARE_SCHEMA)
+    assert texts_parsed(R._original_values(load.corpus, [("Encounter", "Encounter", False)])) == 1
+
+
+def test_a_resource_is_parsed_once_to_harvest_its_codings(load):
+    assert texts_parsed(harvest_codings(load.corpus)) <= 2
