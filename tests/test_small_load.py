@@ -48,6 +48,10 @@ def test_a_coding_that_matches_at_once_is_one_lookup(load):
     assert [(r.code, r.mapped) for r in made] == [("W-1", True)]
 
 
+def test_lookups_are_made_once_for_all_reports(load):
+    assert {f.split("/")[-2] for f in load.lookup_attempts.inputFiles()} == {"lookup_attempts"}
+
+
 def test_equal_keys_of_two_tables_and_repeated_exports_pair_apart(load):
     tables = {k: load.stager.stage(v, f"small_{k}") for k, v in load.tables().items() if k != "cdm_source"}
     resources = Exporter(tables, load.concept_map, load.stager.stage(load.lineage, "small_lineage")).all_resources()
