@@ -31,6 +31,9 @@ ANCHOR = 64
 # a distributed aggregation.
 GROUP_RUNS = 20_000
 
+# The most frequent runs, told by value. Of the others, none holds more than a thousandth of the places.
+FREQUENT_RUNS = 1000
+
 # Bytes of runs that are compared at a time.
 COMPARED_BYTES = 4 << 20
 
@@ -156,6 +159,18 @@ def _compared(snippets: DataFrame, width: int, kind: str) -> DataFrame:
     return small.unionByName(strings.join(repeated, "string").select("id", "start", F.lit(1).alias("n")))
 
 
+def places_of_repeated_runs(shared: DataFrame, distinct: DataFrame) -> DataFrame:
+    """``id``, ``start`` and ``n`` of each run in ``shared`` that ``distinct`` counts more than once.
+
+    A join would send every place of a passage that very many texts share to one task, so the most
+    frequent runs are picked where they are stored.
+    """
+    repeated = distinct.where("copies > 1")
+    frequent = F.col("run").isin([r.run for r in repeated.orderBy(F.desc("copies")).limit(FREQUENT_RUNS).select("run").collect()])
+    places = shared.where(frequent).unionByName(shared.where(~frequent).join(repeated.where(~frequent), ["anchor", "run"], "semi"))
+    return places.select("id", "start", "n")
+
+
 def repeated_strings(documents: DataFrame, width: int, stager: Stager) -> DataFrame:
     """``id``, ``start`` and ``n``: n strings of ``width`` bytes from ``start`` on that occur elsewhere too."""
     kind = documents.schema["id"].dataType.simpleString()
@@ -167,7 +182,7 @@ def repeated_strings(documents: DataFrame, width: int, stager: Stager) -> DataFr
         shared.groupBy("anchor", "run").agg(F.count("*").alias("copies"), F.min(F.struct("id", "start", "n")).alias("one")),
         "distinct_runs",
     )
-    whole = shared.join(distinct.where("copies > 1"), ["anchor", "run"], "semi").select("id", "start", "n")
+    whole = places_of_repeated_runs(shared, distinct)
     variants = stager.stage(distinct.groupBy("anchor").agg(F.count("*").alias("variants")).where("variants > 1"), "variants")
     open_runs = distinct.join(variants, "anchor").groupBy("one.id").agg(F.collect_list(F.struct("one.start", "one.n", "anchor", "variants")).alias("runs"))
     snippets = stager.stage(_snippets(documents.join(open_runs, "id"), width, kind), "open_runs")

@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from clinspark.llm import near_duplicates, repeated_passages
 from clinspark.llm.vector_search import nearest_neighbours
@@ -79,6 +80,21 @@ def test_repeated_passages_equal_a_plain_count(spark, monkeypatch, group_runs):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in found} == expected
 
 
+def test_places_of_a_frequent_passage_stay_spread(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "FREQUENT_RUNS", 1)
+    places = [(i, 0, 5, 1, 10) for i in range(400)] + [(i, 9, 5, 2, 20) for i in range(2)] + [(7, 20, 5, 2, 30)]
+    shared = spark.createDataFrame(places, "id long, start int, n int, anchor long, run long").repartition(8)
+    distinct = shared.groupBy("anchor", "run").agg(F.count("*").alias("copies"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = repeated_passages.places_of_repeated_runs(shared, distinct).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sorted((r.id, r.start, r.n) for r in found) == sorted(p[:3] for p in places[:-1])
+    assert max(Counter(r.task for r in found if r.start == 0).values()) < 100
+
+
 def test_repeated_passages_of_odd_tables(spark):
     text = "".join(random.Random(3).choices("abcdef ", k=400))
     rows = spark.createDataFrame([(None, text), (1, text), (1, "short"), (2, None)], "doc_id long, text string")
